@@ -282,3 +282,31 @@ def feed_file_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
 def landing_encoding_check(spark: SparkSession, source_dir: str) -> DataFrame:
     ws = workspace(spark, source_dir)
     return feeds.landing_encoding_check(ws.table("landing_records"), ws.table("feed_files"))
+
+
+def staging_file_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accepted records of the delivered files, by position."""
+    from cellarlake.sources.landing import staged_records
+
+    return staged_records(workspace(spark, source_dir).table("landing_records"))
+
+
+def staging_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Records the positional load rejects, with the reason."""
+    from cellarlake.sources.landing import rejected_records
+
+    return rejected_records(workspace(spark, source_dir).table("landing_records"))
+
+
+def inferred_file_read(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Records of the delivered files bound to header names, missing tokens as NULL."""
+    from cellarlake.sources.landing import header_bound_records
+
+    return header_bound_records(workspace(spark, source_dir).table("landing_records"))
+
+
+def warehouse_full_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replace the ``wine_warehouse`` database from the review lines; row count per table."""
+    from cellarlake.plans.loads import warehouse_full_load as load
+
+    return load(spark, workspace(spark, source_dir).lines, "wine_warehouse")

@@ -182,21 +182,34 @@ def histogram(df: DataFrame, col: str, bins: int = 15, count_name: str = "review
 
     Bin ``i`` (1..bins) holds ``lo <= x < hi``.  When min equals max the range
     is widened to ``min - 0.5 .. max + 0.5``.  Empty bins are kept; no rows
-    gives no bins.
+    gives no bins.  Counting runs over distinct values with their counts, and
+    each value's bin is computed arithmetically, then corrected against the
+    exact edges so values on an edge land where the definition puts them.
     """
     x = F.col(col).cast("double")
     values = df.where(x.isNotNull()).groupBy(x.alias("_x")).agg(F.count(F.lit(1)).alias("_c"))
-    rng = values.agg(F.min("_x").alias("_mn"), F.max("_x").alias("_mx"), F.count(F.lit(1)).alias("_d"))
-    lo0, hi0 = rng.select("_mn").scalar(), rng.select("_mx").scalar()
-    lo = F.when(lo0 == hi0, lo0 - F.lit(0.5)).otherwise(lo0)
-    hi = F.when(lo0 == hi0, hi0 + F.lit(0.5)).otherwise(hi0)
-    raw = F.least(F.floor((F.col("_x") - lo) * (F.lit(bins) / (hi - lo))), F.lit(bins - 1))
-    down = F.when(F.col("_x") < _bin_edge(raw, lo, hi, bins), raw - 1).otherwise(raw)
-    up = F.when(
-        (F.col("_x") >= _bin_edge(down + 1, lo, hi, bins)) & (down != F.lit(bins - 1)), down + 1
-    ).otherwise(down)
-    counted = values.select((up + 1).cast("int").alias("bin"), "_c").groupBy("bin").agg(F.sum("_c").alias("_n"))
-    frame = rng.where(F.col("_d") > 0).select(F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
+    rng = values.agg(F.min("_x").alias("_mn"), F.max("_x").alias("_mx")).select(
+        F.when(F.col("_mn") == F.col("_mx"), F.col("_mn") - 0.5).otherwise(F.col("_mn")).alias("_lo"),
+        F.when(F.col("_mn") == F.col("_mx"), F.col("_mx") + 0.5).otherwise(F.col("_mx")).alias("_hi"),
+    )
+    lo, hi = F.col("_lo"), F.col("_hi")
+    staged = values.select("_x", "_c", rng.select("_lo").scalar().alias("_lo"), rng.select("_hi").scalar().alias("_hi"))
+    staged = staged.select(
+        "*", F.least(F.floor((F.col("_x") - lo) * (F.lit(bins) / (hi - lo))), F.lit(bins - 1)).alias("_raw")
+    )
+    staged = staged.select(
+        "*",
+        F.when(F.col("_x") < _bin_edge(F.col("_raw"), lo, hi, bins), F.col("_raw") - 1).otherwise(F.col("_raw")).alias("_down"),
+    )
+    staged = staged.select(
+        "*",
+        F.when(
+            (F.col("_x") >= _bin_edge(F.col("_down") + 1, lo, hi, bins)) & (F.col("_down") != F.lit(bins - 1)),
+            F.col("_down") + 1,
+        ).otherwise(F.col("_down")).alias("_idx"),
+    )
+    counted = staged.groupBy((F.col("_idx") + 1).cast("int").alias("bin")).agg(F.sum("_c").alias("_n"))
+    frame = rng.where(lo.isNotNull()).select("_lo", "_hi", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
     frame = frame.select(
         F.col("bin").cast("int").alias("bin"),
         _bin_edge(F.col("bin") - 1, lo, hi, bins).alias("lo"),

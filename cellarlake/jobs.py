@@ -310,3 +310,13 @@ def warehouse_full_load(spark: SparkSession, source_dir: str) -> DataFrame:
     from cellarlake.plans.loads import warehouse_full_load as load
 
     return load(spark, workspace(spark, source_dir).lines, "wine_warehouse")
+
+
+def warehouse_incremental_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Seed ``wine_warehouse_merge`` from the prior dimensions, then merge every delivered file."""
+    from cellarlake.plans.merge import merge_new_files, seed_warehouse
+
+    ws = workspace(spark, source_dir)
+    prior = {name: ws.table(f"prior_{name}") for name in ("countries", "provinces", "regions", "varieties", "tasters", "wineries")}
+    seed_warehouse(spark, "wine_warehouse_merge", prior)
+    return merge_new_files(spark, ws.lines, "wine_warehouse_merge")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,11 +23,18 @@ def _checked(name: str) -> str:
 
 
 def reset_database(spark: SparkSession, database: str, replace: bool = True) -> None:
-    """Create ``database``; with ``replace``, drop it and everything in it first."""
+    """Create ``database``; with ``replace``, drop it and everything in it first.
+
+    A new database gets a fresh folder under the warehouse directory, so
+    files left by an earlier session never collide with the new tables.
+    """
     database = _checked(database)
     if replace:
         spark.sql(f"DROP DATABASE IF EXISTS {database} CASCADE")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    if not spark.catalog.databaseExists(database):
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        location = f"{root}/{database}-{uuid.uuid4().hex}.db"
+        spark.sql(f"CREATE DATABASE {database} LOCATION '{location}'")
 
 
 def create_tables(spark: SparkSession, database: str, schemas: Mapping[str, T.StructType] = WAREHOUSE_SCHEMAS) -> None:

@@ -320,3 +320,39 @@ def warehouse_incremental_merge(spark: SparkSession, source_dir: str) -> DataFra
     prior = {name: ws.table(f"prior_{name}") for name in ("countries", "provinces", "regions", "varieties", "tasters", "wineries")}
     seed_warehouse(spark, "wine_warehouse_merge", prior)
     return merge_new_files(spark, ws.lines, "wine_warehouse_merge")
+
+
+def taster_identity_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Taster names grouped into identities through shared handles."""
+    return sr.taster_identity_components(_lines(spark, source_dir))
+
+
+def trend_band_bootstrap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Capped price-on-points trend with a 1,000-replicate bootstrap band."""
+    return er.trend_band_bootstrap(_clean(spark, source_dir))
+
+
+def exploration_report_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the five charts' data sets under a fresh folder; one status row per table."""
+    from cellarlake.session import scratch_path
+    from cellarlake.sources.catalog import write_reports
+
+    return write_reports(spark, er.chart_tables(_clean(spark, source_dir)), scratch_path(spark, "exploration_reports"))
+
+
+def warehouse_report_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Save the seven warehouse reports as tables of ``wine_reports``; one status row per table."""
+    from cellarlake.sources.catalog import reset_database, save_tables
+
+    wh = _wh(spark, source_dir)
+    reports = {
+        "top_countries": wr.top_countries(wh),
+        "top_varieties_in_region": wr.top_varieties_in_region(wh),
+        "avg_price_by_points": wr.avg_price_by_points(wh),
+        "priciest_tasters": wr.priciest_tasters(wh),
+        "top_varieties_in_country": wr.top_varieties_in_country(wh),
+        "wineries_by_variety_range": wr.wineries_by_variety_range(wh),
+        "best_wine_per_winery": wr.best_wine_per_winery(wh),
+    }
+    reset_database(spark, "wine_reports", replace=False)
+    return save_tables(spark, reports, "wine_reports")

@@ -222,3 +222,28 @@ def approx_price_quartiles_by_country(clean: DataFrame, accuracy: int = 1000) ->
         F.col("_q")[1].cast("double").alias("median"),
         F.col("_q")[2].cast("double").alias("q3"),
     )
+
+
+def trend_band_bootstrap(clean: DataFrame, cap: float = PRICE_CAP, replicates: int = 1000, seed: int = 0) -> DataFrame:
+    """Price-on-points trend of capped rows with a resampling band of ``replicates`` rounds."""
+    from cellarlake.operators.bootstrap import bootstrap_trend_band
+
+    return bootstrap_trend_band(cap_outliers(clean, "price", cap), "points", "price", replicates=replicates, seed=seed)
+
+
+def chart_tables(clean: DataFrame) -> dict[str, DataFrame]:
+    """The five charts' data sets, one entry per table, named ``<chart>/<table>``."""
+    return {
+        "price_vs_points/scatter": price_points_scatter(clean),
+        "price_vs_points/fit": price_points_fit(clean),
+        "price_vs_points/band": price_points_band(clean),
+        "score_distribution/histogram": score_histogram(clean),
+        "score_distribution/kde": score_kde(clean),
+        "score_distribution/summary": score_summary(clean),
+        "price_distribution/box": price_box(clean),
+        "price_distribution/outliers": price_box_outliers(clean),
+        "price_distribution/strip": price_strip(clean),
+        "value_by_country/means": value_by_country(clean),
+        "taster_price_ranges/box": taster_price_box(clean),
+        "taster_price_ranges/outliers": taster_price_outliers(clean),
+    }

@@ -155,3 +155,59 @@ def source_id_conflicts(lines: DataFrame) -> DataFrame:
         F.max("_last").alias("last_received"),
     )
     return per_id.where(F.col("version_count") >= 2)
+
+
+def taster_identity_components(lines: DataFrame) -> DataFrame:
+    """Taster names and handles that share lines, grouped into identities.
+
+    Names and handles are nodes (trimmed, compared ignoring case and
+    accents, shown by their smallest spelling); a line joins its name and
+    handle.  Each name's identity is the smallest name of its component.
+    """
+    from cellarlake.operators.graph import propagate_min_labels
+    from cellarlake.operators.relational import canonical_spellings
+
+    staged = staging_lines(lines).select(trim_text("taster_name").alias("name_s"), trim_text("taster_twitter_handle").alias("handle_s"))
+    names = canonical_spellings(staged.where(F.col("name_s") != "").select("name_s"), "name_s", kept="name")
+    handles = canonical_spellings(staged.where(F.col("handle_s") != "").select("handle_s"), "handle_s", kept="handle")
+    pairs = (
+        staged.where((F.col("name_s") != "") & (F.col("handle_s") != ""))
+        .select("name_s", "handle_s")
+        .distinct()
+        .join(names, "name_s")
+        .join(handles, "handle_s")
+        .select("name", "handle")
+        .distinct()
+    )
+    edges = pairs.select(F.concat(F.lit("n:"), "name").alias("src"), F.concat(F.lit("h:"), "handle").alias("dst"))
+    name_nodes = names.select(F.concat(F.lit("n:"), "name").alias("node"), F.col("name").alias("label")).distinct()
+    handle_nodes = handles.select(F.concat(F.lit("h:"), "handle").alias("node"), F.lit(None).cast("string").alias("label")).distinct()
+    components = propagate_min_labels(edges, name_nodes.unionByName(handle_nodes))
+    name_ids = components.where(F.col("node").startswith("n:")).select(
+        F.expr("substring(node, 3)").alias("name"), F.col("label").alias("identity")
+    )
+    handle_counts = (
+        pairs.join(name_ids, "name")
+        .groupBy("identity")
+        .agg(F.count_distinct("handle").alias("handle_count"))
+    )
+    line_counts = (
+        staging_lines(lines)
+        .select(trim_text("taster_name").alias("name_s"))
+        .where(F.col("name_s") != "")
+        .groupBy("name_s")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .join(names, "name_s")
+        .groupBy("name")
+        .agg(F.sum("_n").cast("bigint").alias("line_count"))
+    )
+    return (
+        name_ids.join(handle_counts, "identity", "left")
+        .join(line_counts, "name", "left")
+        .select(
+            F.col("name").alias("taster"),
+            "identity",
+            F.coalesce(F.col("handle_count"), F.lit(0)).cast("bigint").alias("handle_count"),
+            F.coalesce(F.col("line_count"), F.lit(0)).cast("bigint").alias("line_count"),
+        )
+    )

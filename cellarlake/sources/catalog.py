@@ -14,6 +14,7 @@ from cellarlake.operators.relational import insert_ignore
 from cellarlake.schemas import WAREHOUSE_SCHEMAS
 
 _NAME = re.compile(r"\A[A-Za-z_][A-Za-z0-9_]*\Z")
+_REPORT = re.compile(r"\A[A-Za-z_][A-Za-z0-9_]*(/[A-Za-z_][A-Za-z0-9_]*)*\Z")
 
 
 def _checked(name: str) -> str:
@@ -61,6 +62,19 @@ def insert_ignore_into(df: DataFrame, table: str, unique: Sequence[str] | None)
     return fresh
 
 
+def save_tables(spark: SparkSession, tables: Mapping[str, DataFrame], database: str) -> DataFrame:
+    """Save each result as ``database.<name>``; a failure does not stop the others."""
+    statuses = []
+    for name, df in tables.items():
+        table = f"{_checked(database)}.{_checked(name)}"
+        try:
+            df.write.mode("overwrite").saveAsTable(table)
+            statuses.append((name, table, "written", None))
+        except Exception as exc:  # one table's failure is recorded, not raised
+            statuses.append((name, table, "failed", f"{type(exc).__name__}: {exc}"[:500]))
+    return spark.createDataFrame(statuses, "report string, path string, status string, error string")
+
+
 def table_row_counts(spark: SparkSession, tables: Sequence[str], database: str) -> DataFrame:
     """One row per table with its number of rows."""
     parts = [
@@ -85,7 +99,9 @@ def write_reports(
     """
     statuses = []
     for name, df in reports.items():
-        path = f"{directory.rstrip('/')}/{_checked(name)}"
+        if not _REPORT.match(name):
+            raise ValueError(f"not a report name: {name!r}")
+        path = f"{directory.rstrip('/')}/{name}"
         try:
             df.write.mode("overwrite").format(fmt).save(path)
             statuses.append((name, path, "written", None))

@@ -50,6 +50,7 @@ def read_positional_files(
     paths: Sequence[str] | str,
     multiline: bool = True,
     windows_1252: bool = True,
+    line_sep: str = "\r\n",
 ) -> DataFrame:
     """Read ';'-separated files by position into 14 text columns plus a corrupt-record column.
 
@@ -70,6 +71,7 @@ def read_positional_files(
         .option("quote", '"')
         .option("escape", '"')
         .option("multiLine", multiline)
+        .option("lineSep", line_sep)
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", _CORRUPT)
         .option("enforceSchema", True)
@@ -84,7 +86,9 @@ def read_positional_files(
     return _with_record_numbers(df.select(*decoded, F.col(_CORRUPT)))
 
 
-def read_header_files(spark: SparkSession, paths: Sequence[str] | str, multiline: bool = True) -> DataFrame:
+def read_header_files(
+    spark: SparkSession, paths: Sequence[str] | str, multiline: bool = True, line_sep: str = "\r\n"
+) -> DataFrame:
     """Read files by header name as text, with missing-value tokens as NULL."""
     paths = [paths] if isinstance(paths, str) else list(paths)
     _check_paths(spark, paths)
@@ -95,6 +99,7 @@ def read_header_files(spark: SparkSession, paths: Sequence[str] | str, multiline
         .option("quote", '"')
         .option("escape", '"')
         .option("multiLine", multiline)
+        .option("lineSep", line_sep)
         .option("inferSchema", False)
         .option("mode", "FAILFAST")
         .csv(paths)

@@ -309,7 +309,8 @@ def warehouse_full_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replace the ``wine_warehouse`` database from the review lines; row count per table."""
     from cellarlake.plans.loads import warehouse_full_load as load
 
-    return load(spark, workspace(spark, source_dir).lines, "wine_warehouse")
+    ws = workspace(spark, source_dir)
+    return load(spark, ws.lines, "wine_warehouse", built=ws.warehouse())
 
 
 def warehouse_incremental_merge(spark: SparkSession, source_dir: str) -> DataFrame:

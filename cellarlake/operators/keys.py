@@ -61,6 +61,30 @@ def assign_surrogate_keys(
     )
 
 
+def number_rows(df: DataFrame, key: str, start: int = 1) -> DataFrame:
+    """Add ``key`` numbering the rows ``start``, ``start + 1``, ... in no particular order.
+
+    The rows keep their partitioning (no shuffle): they are materialised with
+    their partition and position, and each partition adds the row count of
+    the partitions before it.
+    """
+    columns = df.columns
+    tagged = reliable_checkpoint(
+        df.select(*columns, F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_pos")),
+        "numbered",
+    )
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        tagged.groupBy("_part")
+        .agg(F.count(F.lit(1)).alias("_rows"), F.min("_pos").alias("_first"))
+        .select("_part", "_first", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"))
+    )
+    return tagged.join(F.broadcast(offsets), "_part").select(
+        (F.lit(start) + F.col("_before") + F.col("_pos") - F.col("_first")).cast("bigint").alias(key),
+        *columns,
+    )
+
+
 def append_keys_after(
     existing: DataFrame,
     new_rows: DataFrame,

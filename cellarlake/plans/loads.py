@@ -5,22 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cellarlake.plans.audit import audit_constraints
-from cellarlake.plans.warehouse import build_warehouse
+from cellarlake.plans.warehouse import Warehouse, build_warehouse
 from cellarlake.schemas import WAREHOUSE_TABLES
 from cellarlake.sources.catalog import create_tables, insert_select, reset_database, table_row_counts
 
 
-def warehouse_full_load(spark: SparkSession, lines: DataFrame, database: str = "wine_warehouse") -> DataFrame:
+def warehouse_full_load(
+    spark: SparkSession, lines: DataFrame, database: str = "wine_warehouse", built: Warehouse | None = None
+) -> DataFrame:
     """Replace the warehouse in ``database`` and audit it.
 
     Drops and recreates the database, declares the typed tables, writes the
     six dimensions and the fact table, then audits the written tables into
     ``constraint_audit``.  Returns one row per warehouse table with its row
-    count.  A rerun replaces everything and gives the same result.
+    count.  A rerun replaces everything and gives the same result.  Pass
+    ``built`` to write a warehouse already built from the same lines.
     """
     reset_database(spark, database, replace=True)
     create_tables(spark, database)
-    wh = build_warehouse(lines)
+    wh = built if built is not None else build_warehouse(lines)
     for name, df in wh.tables().items():
         insert_select(df, f"{database}.{name}")
     written = {t: spark.table(f"{database}.{t}") for t in WAREHOUSE_TABLES}

@@ -21,6 +21,7 @@ and falls back to a shuffled join otherwise.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 
 from cellarlake.functions.parsing import guarded_decimal, guarded_int
 from cellarlake.functions.text import comparison_key, trim_text, upper_key
-from cellarlake.operators.keys import assign_surrogate_keys
+from cellarlake.operators.keys import assign_surrogate_keys, number_rows
 from cellarlake.operators.relational import canonical_spellings
 from cellarlake.session import reliable_checkpoint
 from cellarlake.sources.lines import staging_lines
@@ -76,7 +77,12 @@ class Warehouse:
 
     @property
     def reviews(self) -> DataFrame:
-        """The fact table with review ids 1..n (materialised on first use)."""
+        """The fact table with review ids 1..n, materialised on first use.
+
+        Reports read this table rather than re-resolving the lines, the way
+        reports read a loaded warehouse.  It keeps ``file_id`` and
+        ``line_no`` for tracing.
+        """
         if self._reviews is None:
             self._reviews = assign_review_ids(self.facts)
         return self._reviews
@@ -197,8 +203,12 @@ def fact_rows(staging: DataFrame, lookups: Lookups) -> DataFrame:
 
 
 def assign_review_ids(facts: DataFrame) -> DataFrame:
-    """Number fact rows 1..n by line and taster."""
-    return assign_surrogate_keys(facts, "review_id", ["file_id", "line_no", F.col("taster_id").asc_nulls_first()])
+    """Materialise the fact rows with distinct review ids 1..n.
+
+    Which row gets which id is left open, so the rows keep the partitioning
+    the resolution joins gave them and no global sort is needed.
+    """
+    return number_rows(facts, "review_id")
 
 
 def build_warehouse(lines: DataFrame) -> Warehouse:
@@ -208,10 +218,17 @@ def build_warehouse(lines: DataFrame) -> Warehouse:
     stay a lazy plan over the staging lines and the lookups.
     """
     distinct_source = staging_lines(lines, deduplicate=False)
-    countries, provinces, regions, country_lookup, geography = build_geography(distinct_source)
-    varieties, variety_lookup = build_named_dimension(distinct_source, "variety_s", "variety_id")
-    wineries, winery_lookup = build_named_dimension(distinct_source, "winery_s", "winery_id")
-    tasters, taster_lookup = build_tasters(distinct_source)
+    # The four dimension groups are independent, so their jobs are submitted
+    # from separate threads and share the cluster instead of queueing.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        geo = pool.submit(build_geography, distinct_source)
+        variety = pool.submit(build_named_dimension, distinct_source, "variety_s", "variety_id")
+        winery = pool.submit(build_named_dimension, distinct_source, "winery_s", "winery_id")
+        taster = pool.submit(build_tasters, distinct_source)
+        countries, provinces, regions, country_lookup, geography = geo.result()
+        varieties, variety_lookup = variety.result()
+        wineries, winery_lookup = winery.result()
+        tasters, taster_lookup = taster.result()
     # Lookups are small and derived deterministically from materialised
     # dimensions, so caching them is safe: a lost block is recomputed.
     lookups = Lookups(

@@ -44,12 +44,12 @@ def geography_names(wh: Warehouse) -> DataFrame:
 def facts_in_country(wh: Warehouse, country: str) -> DataFrame:
     """Fact rows whose region belongs to the named country."""
     regions = geography_names(wh).where(_equals_text("country", country)).select("region_id")
-    return wh.facts.join(regions, "region_id", "left_semi")
+    return wh.reviews.join(regions, "region_id", "left_semi")
 
 
 def top_countries(wh: Warehouse, k: int = 10) -> DataFrame:
     """The k countries with the most fact rows, counted through each row's region."""
-    per_region = wh.facts.where(F.col("region_id").isNotNull()).groupBy("region_id").agg(F.count(F.lit(1)).alias("n"))
+    per_region = wh.reviews.where(F.col("region_id").isNotNull()).groupBy("region_id").agg(F.count(F.lit(1)).alias("n"))
     counts = per_region.join(geography_names(wh), "region_id").groupBy("country").agg(
         F.sum("n").cast("bigint").alias("review_count")
     )
@@ -65,7 +65,7 @@ def _top_varieties(facts: DataFrame, wh: Warehouse, k: int) -> DataFrame:
 def top_varieties_in_region(wh: Warehouse, region: str = "Napa Valley", k: int = 5) -> DataFrame:
     """The k commonest varieties among fact rows of every region with that name."""
     regions = wh.regions.where(_equals_text("name", region)).select("region_id")
-    return _top_varieties(wh.facts.join(regions, "region_id", "left_semi"), wh, k)
+    return _top_varieties(wh.reviews.join(regions, "region_id", "left_semi"), wh, k)
 
 
 def top_varieties_in_country(wh: Warehouse, country: str = "ARGENTINA", k: int = 5) -> DataFrame:
@@ -94,7 +94,7 @@ def priciest_tasters(wh: Warehouse, k: int = 5) -> DataFrame:
     Handles of one name merge, and a name with two handles counts each of its
     reviews twice, as the fact table holds them twice.
     """
-    priced = wh.facts.where(F.col("price").isNotNull()).join(
+    priced = wh.reviews.where(F.col("price").isNotNull()).join(
         wh.tasters.select("taster_id", F.col("name").alias("taster")), "taster_id"
     )
     stats = priced.groupBy("taster").agg(F.avg("price").alias("_avg"), F.count(F.lit(1)).alias("review_count"))
@@ -150,7 +150,7 @@ def review_flat_view(wh: Warehouse) -> DataFrame:
 def province_variety_counts(wh: Warehouse) -> DataFrame:
     """Fact rows per (country, province, variety), reached through the region."""
     per_key = (
-        wh.facts.where(F.col("region_id").isNotNull() & F.col("variety_id").isNotNull())
+        wh.reviews.where(F.col("region_id").isNotNull() & F.col("variety_id").isNotNull())
         .groupBy("region_id", "variety_id")
         .agg(F.count(F.lit(1)).alias("n"))
     )
@@ -165,7 +165,7 @@ def province_variety_counts(wh: Warehouse) -> DataFrame:
 
 def winery_scorecard(wh: Warehouse) -> DataFrame:
     """Per winery: fact rows, mean and best score, priced rows and exact mean price."""
-    stats = wh.facts.where(F.col("winery_id").isNotNull()).groupBy("winery_id").agg(
+    stats = wh.reviews.where(F.col("winery_id").isNotNull()).groupBy("winery_id").agg(
         F.count(F.lit(1)).alias("review_count"),
         F.avg("points").cast("double").alias("mean_points"),
         F.max("points").alias("max_points"),
@@ -179,7 +179,7 @@ def winery_scorecard(wh: Warehouse) -> DataFrame:
 
 def taster_fanout(wh: Warehouse, lines: DataFrame) -> DataFrame:
     """Taster names with several handles, and the fact rows their name join creates."""
-    by_id = wh.facts.where(F.col("taster_id").isNotNull()).groupBy("taster_id").agg(F.count(F.lit(1)).alias("_rows"))
+    by_id = wh.reviews.where(F.col("taster_id").isNotNull()).groupBy("taster_id").agg(F.count(F.lit(1)).alias("_rows"))
     tasters = wh.tasters.select("taster_id", "name")
     group = comparison_key(F.col("name"))
     dims = tasters.join(by_id, "taster_id", "left").groupBy(group.alias("_g")).agg(
@@ -223,7 +223,7 @@ def approx_median_points_by_variety(wh: Warehouse, accuracy: int = 1000) -> Data
     The median is an actual score of the group whose rank is within
     ``n / accuracy`` of ``n / 2``.
     """
-    scored = wh.facts.where(F.col("variety_id").isNotNull() & F.col("points").isNotNull())
+    scored = wh.reviews.where(F.col("variety_id").isNotNull() & F.col("points").isNotNull())
     stats = scored.groupBy("variety_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("points", 0.5, accuracy).alias("median_points"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cellarlake.operators.bootstrap import bootstrap_trend_band
 from cellarlake.operators.graph import propagate_min_labels
-from cellarlake.operators.keys import assign_surrogate_keys
+from cellarlake.operators.keys import assign_surrogate_keys, number_rows
 from cellarlake.operators.sketches import frequent_items, heavy_hitters
 from cellarlake.operators.stats import box_stats, histogram, kde_curve, linear_trend, trend_band
 from cellarlake.plans.staging_reports import approx_heavy_wineries
@@ -26,6 +26,12 @@ def test_surrogate_keys_are_dense_and_ordered(spark, parts):
     assert sorted((r.id, r.name) for r in keyed) == list(enumerate(sorted(names), start=1))
 
 
+def test_number_rows_is_dense(spark):
+    df = spark.range(0, 1000, numPartitions=7).select(F.col("id").alias("v"))
+    ids = sorted(r.k for r in number_rows(df, "k").collect())
+    assert ids == list(range(1, 1001))
+
+
 def test_frequent_items_bound(spark):
     # Made up for the test: one value holds a third of the rows, the rest are spread thin.
     rng = random.Random(7)

@@ -42,5 +42,5 @@ def test_best_wine_uses_grouped_maximum_not_window(spark, data_root):
 def test_clean_scan_is_pruned_to_content_columns(spark, data_root):
     df = jobs.imputation_medians(spark, f"{data_root}/sf0.001")
     df.collect()
-    plan = df._jdf.queryExecution().optimizedPlan().toString()
-    assert "received_at" not in plan
+    schemas = [part.split(">")[0] for part in _plan(df).split("ReadSchema: struct<")[1:]]
+    assert schemas and all("received_at" not in s and "file_id" not in s for s in schemas)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,14 +65,17 @@ def insert_ignore_into(df: DataFrame, table: str, unique: Sequence[str] | None)
 
 def save_tables(spark: SparkSession, tables: Mapping[str, DataFrame], database: str) -> DataFrame:
     """Save each result as ``database.<name>``; a failure does not stop the others."""
-    statuses = []
-    for name, df in tables.items():
+    def save(item):
+        name, df = item
         table = f"{_checked(database)}.{_checked(name)}"
         try:
             df.write.mode("overwrite").saveAsTable(table)
-            statuses.append((name, table, "written", None))
+            return (name, table, "written", None)
         except Exception as exc:  # one table's failure is recorded, not raised
-            statuses.append((name, table, "failed", f"{type(exc).__name__}: {exc}"[:500]))
+            return (name, table, "failed", f"{type(exc).__name__}: {exc}"[:500])
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        statuses = list(pool.map(save, tables.items()))
     return spark.createDataFrame(statuses, "report string, path string, status string, error string")
 
 
@@ -95,17 +99,23 @@ def write_reports(
 ) -> DataFrame:
     """Write each report to ``directory/<name>``; a failure does not stop the others.
 
+    Reports are independent jobs, so up to four are written at once.
     Returns one row per report with its path, status and error text.
     """
-    statuses = []
-    for name, df in reports.items():
+    for name in reports:
         if not _REPORT.match(name):
             raise ValueError(f"not a report name: {name!r}")
+
+    def write(item):
+        name, df = item
         path = f"{directory.rstrip('/')}/{name}"
         try:
             df.write.mode("overwrite").format(fmt).save(path)
-            statuses.append((name, path, "written", None))
+            return (name, path, "written", None)
         except Exception as exc:  # one report's failure is recorded, not raised
-            statuses.append((name, path, "failed", f"{type(exc).__name__}: {exc}"[:500]))
+            return (name, path, "failed", f"{type(exc).__name__}: {exc}"[:500])
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        statuses = list(pool.map(write, reports.items()))
     schema = "report string, path string, status string, error string"
     return spark.createDataFrame(statuses, schema)

@@ -22,6 +22,7 @@ overwrites exactly what it wrote before, and a restart adds nothing twice.
 from __future__ import annotations
 
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -139,7 +140,19 @@ class FactStream:
         """The foreachBatch step: grow the dimensions, then append the batch's fact rows."""
         lines = with_spellings(batch.where(id_is_valid()), *SPELLINGS.keys()).persist()
         try:
-            countries = self._grow(COUNTRY, lines.where(F.col("country_s") != ""), batch_id)
+            named = lines.where(F.col("taster_s") != "")
+            # Dimensions without a parent grow independently, so their jobs run
+            # side by side; provinces and regions wait for their parents.
+            with ThreadPoolExecutor(max_workers=5) as pool:
+                country_f = pool.submit(self._grow, COUNTRY, lines.where(F.col("country_s") != ""), batch_id)
+                variety_f = pool.submit(self._grow, VARIETY, lines.where(F.col("variety_s") != ""), batch_id)
+                winery_f = pool.submit(self._grow, WINERY, lines.where(F.col("winery_s") != ""), batch_id)
+                names_f = pool.submit(self._grow, TASTER_NAME, named, batch_id)
+                pairs_f = pool.submit(self._grow, TASTER_PAIR, named, batch_id)
+                countries, varieties, wineries, names = (
+                    country_f.result(), variety_f.result(), winery_f.result(), names_f.result()
+                )
+                pairs_f.result()
             with_country = lines.join(countries, "country_s", "left")
             provinces = self._grow(
                 PROVINCE, with_country.where((F.col("province_s") != "") & F.col("country_m").isNotNull()), batch_id
@@ -148,11 +161,6 @@ class FactStream:
             regions = self._grow(
                 REGION, with_province.where((F.col("region_s") != "") & F.col("province_m").isNotNull()), batch_id
             )
-            varieties = self._grow(VARIETY, lines.where(F.col("variety_s") != ""), batch_id)
-            wineries = self._grow(WINERY, lines.where(F.col("winery_s") != ""), batch_id)
-            named = lines.where(F.col("taster_s") != "")
-            names = self._grow(TASTER_NAME, named, batch_id)
-            self._grow(TASTER_PAIR, named, batch_id)
             facts = (
                 with_province.join(regions, ["region_s", "province_m"], "left")
                 .join(varieties, "variety_s", "left")

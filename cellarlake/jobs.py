@@ -357,3 +357,14 @@ def warehouse_report_export(spark: SparkSession, source_dir: str) -> DataFrame:
     }
     reset_database(spark, "wine_reports", replace=False)
     return save_tables(spark, reports, "wine_reports")
+
+
+def sender_delivery_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivery punctuality and completeness per sending panel."""
+    ws = workspace(spark, source_dir)
+    return feeds.sender_delivery_profile(ws.table("feed_files"), ws.lines)
+
+
+def warehouse_value_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean points per dollar per warehouse country."""
+    return wr.warehouse_value_by_country(_wh(spark, source_dir))

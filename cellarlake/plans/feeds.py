@@ -54,3 +54,26 @@ def landing_encoding_check(landing_records: DataFrame, feed_files: DataFrame) ->
     return per_file.join(feed_files.select("file_id", F.col("encoding").alias("declared")), "file_id").select(
         "file_id", "declared", "byte_count", "high_bytes", "c1_bytes", "valid_utf8"
     )
+
+
+def sender_delivery_profile(feed_files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per sending panel: files, late files, mean delay, undeclared files and logged lines.
+
+    Sender names are trimmed and compared ignoring case and accents, shown
+    by their smallest spelling.  A file is late when it arrives a day or
+    more after its export.  Lines are counted once per (file, line).
+    """
+    from cellarlake.functions.text import comparison_key
+
+    logged = lines.groupBy("file_id").agg(F.count_distinct("line_no").alias("_n"))
+    delay = (F.unix_micros(F.col("delivered_at")) - F.unix_micros(F.col("exported_at"))) / F.lit(3600.0 * 1e6)
+    files = feed_files.select("file_id", F.trim(F.col("sender")).alias("sender_s"), delay.alias("_delay"), "declared_records")
+    joined = files.join(logged, "file_id", "left")
+    return joined.groupBy(comparison_key(F.col("sender_s")).alias("_g")).agg(
+        F.min("sender_s").alias("sender"),
+        F.count(F.lit(1)).alias("file_count"),
+        F.count_if(F.col("_delay") >= 24).alias("late_files"),
+        F.avg("_delay").alias("mean_delay_hours"),
+        F.count_if(F.col("declared_records").isNull()).alias("undeclared_files"),
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("logged_lines"),
+    ).drop("_g")

@@ -93,3 +93,21 @@ SELECT c.file_id, f.encoding AS declared, c.byte_count, c.high_bytes, c.c1_bytes
        try(decode(fl.bytes)) IS NOT NULL AS valid_utf8
 FROM counted c JOIN feed_files f USING (file_id) JOIN files fl USING (file_id)
 """
+
+SENDER_DELIVERY_PROFILE_SQL = r"""
+WITH files AS (
+  SELECT *, trim(sender) AS sender_s,
+         (epoch_us(delivered_at) - epoch_us(exported_at)) / 3600e6 AS delay_hours
+  FROM feed_files
+),
+lines AS (
+  SELECT file_id, count(DISTINCT line_no) AS n FROM review_lines GROUP BY file_id
+)
+SELECT min(sender_s) AS sender, count(*) AS file_count,
+       count(*) FILTER (WHERE delay_hours >= 24) AS late_files,
+       avg(delay_hours) AS mean_delay_hours,
+       count(*) FILTER (WHERE declared_records IS NULL) AS undeclared_files,
+       coalesce(sum(l.n), 0)::BIGINT AS logged_lines
+FROM files f LEFT JOIN lines l USING (file_id)
+GROUP BY strip_accents(lower(sender_s))
+"""

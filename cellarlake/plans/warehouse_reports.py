@@ -231,3 +231,16 @@ def approx_median_points_by_variety(wh: Warehouse, accuracy: int = 1000) -> Data
     return stats.join(wh.varieties.select("variety_id", F.col("name").alias("variety")), "variety_id").select(
         "variety", "n", F.col("median_points").cast("int").alias("median_points")
     )
+
+
+def warehouse_value_by_country(wh: Warehouse) -> DataFrame:
+    """Per country reached through the region: scored rows priced above zero and their mean points per dollar."""
+    rows = wh.reviews.where((F.col("price") > 0) & F.col("points").isNotNull())
+    per_region = rows.groupBy("region_id").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum(F.col("points").cast("double") / F.col("price").cast("double")).alias("_ratio_sum"),
+    )
+    per_country = per_region.join(geography_names(wh), "region_id").groupBy("country").agg(
+        F.sum("_n").cast("bigint").alias("review_count"), F.sum("_ratio_sum").alias("_s")
+    )
+    return per_country.select("country", "review_count", (F.col("_s") / F.col("review_count")).alias("mean_ratio"))

@@ -249,3 +249,46 @@ UNION ALL SELECT 'tasters', count(*) FROM tasters
 UNION ALL SELECT 'wineries', count(*) FROM wineries
 UNION ALL SELECT 'reviews', count(*) FROM fact
 """
+
+AUDIT_CONSTRAINTS_SQL = WAREHOUSE_CTES + """
+SELECT 'countries' AS table_name, 'country_id' AS column_name, 'primary_key' AS rule,
+       count(*) - count(DISTINCT country_id) AS violations FROM countries
+UNION ALL SELECT 'provinces', 'province_id', 'primary_key', count(*) - count(DISTINCT province_id) FROM provinces
+UNION ALL SELECT 'regions', 'region_id', 'primary_key', count(*) - count(DISTINCT region_id) FROM regions
+UNION ALL SELECT 'varieties', 'variety_id', 'primary_key', count(*) - count(DISTINCT variety_id) FROM varieties
+UNION ALL SELECT 'tasters', 'taster_id', 'primary_key', count(*) - count(DISTINCT taster_id) FROM tasters
+UNION ALL SELECT 'wineries', 'winery_id', 'primary_key', count(*) - count(DISTINCT winery_id) FROM wineries
+UNION ALL SELECT 'reviews', 'review_id', 'primary_key', 0
+UNION ALL SELECT 'countries', 'name', 'not_null', count(*) FILTER (WHERE name IS NULL) FROM countries
+UNION ALL SELECT 'countries', 'name', 'unique', count(name) - count(DISTINCT strip_accents(lower(name))) FROM countries
+UNION ALL SELECT 'varieties', 'name', 'not_null', count(*) FILTER (WHERE name IS NULL) FROM varieties
+UNION ALL SELECT 'varieties', 'name', 'unique', count(name) - count(DISTINCT strip_accents(lower(name))) FROM varieties
+UNION ALL SELECT 'provinces', 'country_id', 'foreign_key',
+       count(*) FILTER (WHERE country_id IS NOT NULL AND country_id NOT IN (SELECT country_id FROM countries)) FROM provinces
+UNION ALL SELECT 'regions', 'province_id', 'foreign_key',
+       count(*) FILTER (WHERE province_id IS NOT NULL AND province_id NOT IN (SELECT province_id FROM provinces)) FROM regions
+UNION ALL SELECT 'reviews', 'region_id', 'foreign_key',
+       count(*) FILTER (WHERE region_id IS NOT NULL AND region_id NOT IN (SELECT region_id FROM regions)) FROM fact
+UNION ALL SELECT 'reviews', 'variety_id', 'foreign_key',
+       count(*) FILTER (WHERE variety_id IS NOT NULL AND variety_id NOT IN (SELECT variety_id FROM varieties)) FROM fact
+UNION ALL SELECT 'reviews', 'taster_id', 'foreign_key',
+       count(*) FILTER (WHERE taster_id IS NOT NULL AND taster_id NOT IN (SELECT taster_id FROM tasters)) FROM fact
+UNION ALL SELECT 'reviews', 'winery_id', 'foreign_key',
+       count(*) FILTER (WHERE winery_id IS NOT NULL AND winery_id NOT IN (SELECT winery_id FROM wineries)) FROM fact
+UNION ALL SELECT 'countries', 'name', 'max_length', count(*) FILTER (WHERE length(name) > 255) FROM countries
+UNION ALL SELECT 'provinces', 'name', 'max_length', count(*) FILTER (WHERE length(name) > 255) FROM provinces
+UNION ALL SELECT 'regions', 'name', 'max_length', count(*) FILTER (WHERE length(name) > 255) FROM regions
+UNION ALL SELECT 'varieties', 'name', 'max_length', count(*) FILTER (WHERE length(name) > 255) FROM varieties
+UNION ALL SELECT 'tasters', 'name', 'max_length', count(*) FILTER (WHERE length(name) > 255) FROM tasters
+UNION ALL SELECT 'wineries', 'name', 'max_length', count(*) FILTER (WHERE length(name) > 255) FROM wineries
+UNION ALL SELECT 'tasters', 'twitter_handle', 'max_length', count(*) FILTER (WHERE length(twitter_handle) > 255) FROM tasters
+UNION ALL SELECT 'reviews', 'title', 'max_length', count(*) FILTER (WHERE length(title) > 255) FROM fact
+UNION ALL SELECT 'reviews', 'designation', 'max_length', count(*) FILTER (WHERE length(designation) > 255) FROM fact
+"""
+
+WAREHOUSE_VALUE_BY_COUNTRY_SQL = WAREHOUSE_CTES + """
+SELECT country, count(*) AS review_count, avg(points / price::DOUBLE) AS mean_ratio
+FROM fact JOIN geo USING (region_id)
+WHERE price > 0 AND points IS NOT NULL
+GROUP BY country
+"""

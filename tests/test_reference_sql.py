@@ -70,6 +70,9 @@ CASES = {
     "review_upsert_latest": ss.REVIEW_UPSERT_LATEST_SQL,
     "feed_file_reconciliation": ss.FEED_FILE_RECONCILIATION_SQL,
     "landing_encoding_check": ss.LANDING_ENCODING_CHECK_SQL,
+    "audit_constraints": ws.AUDIT_CONSTRAINTS_SQL,
+    "sender_delivery_profile": ss.SENDER_DELIVERY_PROFILE_SQL,
+    "warehouse_value_by_country": ws.WAREHOUSE_VALUE_BY_COUNTRY_SQL,
 }
 
 

@@ -103,7 +103,10 @@ def best_wine_per_winery(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def review_flat_view(spark: SparkSession, source_dir: str) -> DataFrame:
-    return wr.review_flat_view(_wh(spark, source_dir))
+    """Write the denormalised review view to ``wine_reports.review_flat``."""
+    from cellarlake.sources.catalog import replace_table
+
+    return replace_table(wr.review_flat_view(_wh(spark, source_dir)), "wine_reports.review_flat")
 
 
 def province_variety_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -153,7 +156,10 @@ def points_parse_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def invalid_id_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
-    return sr.invalid_id_quarantine(_lines(spark, source_dir))
+    """Write the lines with invalid ids to ``wine_landing.invalid_id_quarantine``."""
+    from cellarlake.plans.landing_load import quarantine_invalid_ids
+
+    return quarantine_invalid_ids(_lines(spark, source_dir))
 
 
 def source_id_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -161,13 +167,19 @@ def source_id_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def review_upsert_latest(spark: SparkSession, source_dir: str) -> DataFrame:
-    return sr.latest_per_id(_lines(spark, source_dir))
+    """Merge the lines into ``wine_landing.latest_reviews`` keyed by source id."""
+    from cellarlake.plans.landing_load import merge_latest_reviews
+
+    return merge_latest_reviews(_lines(spark, source_dir))
 
 
 # Exploration cleaning.
 
 def exploration_clean(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _clean(spark, source_dir)
+    """Write the cleaned frame and its cleaning report to ``wine_exploration``."""
+    from cellarlake.plans.landing_load import write_clean_reviews
+
+    return write_clean_reviews(spark, _lines(spark, source_dir))
 
 
 def cleaning_stage_shapes(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -285,17 +297,19 @@ def landing_encoding_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def staging_file_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Accepted records of the delivered files, by position."""
-    from cellarlake.sources.landing import staged_records
+    """Load the delivered files by position into ``wine_landing.staging``; rejects go to quarantine."""
+    from cellarlake.plans.landing_load import load_landing_files
 
-    return staged_records(workspace(spark, source_dir).table("landing_records"))
+    staged, _ = load_landing_files(spark, workspace(spark, source_dir).table("landing_records"))
+    return staged
 
 
 def staging_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Records the positional load rejects, with the reason."""
-    from cellarlake.sources.landing import rejected_records
+    """Records the positional load rejects, as written to ``wine_landing.staging_rejects``."""
+    from cellarlake.plans.landing_load import load_landing_files
 
-    return rejected_records(workspace(spark, source_dir).table("landing_records"))
+    _, rejected = load_landing_files(spark, workspace(spark, source_dir).table("landing_records"))
+    return rejected.drop("raw")
 
 
 def inferred_file_read(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -79,6 +79,38 @@ def save_tables(spark: SparkSession, tables: Mapping[str, DataFrame], database:
     return spark.createDataFrame(statuses, "report string, path string, status string, error string")
 
 
+def replace_table(df: DataFrame, table: str) -> DataFrame:
+    """Write ``df`` as ``table`` (replacing it) and return the written table."""
+    database, name = table.split(".")
+    spark = df.sparkSession
+    reset_database(spark, database, replace=False)
+    df.write.mode("overwrite").saveAsTable(f"{_checked(database)}.{_checked(name)}")
+    return spark.table(table)
+
+
+def merge_latest_into(incoming: DataFrame, table: str, latest) -> DataFrame:
+    """Merge ``incoming`` rows into a keyed table, keeping the latest version per key.
+
+    ``latest`` reduces a frame to one row per key.  The union of the table
+    and the new rows is reduced, materialised, and then replaces the table,
+    so the table is never read while it is being overwritten.  The
+    reduction is associative and idempotent, so merging the same rows again
+    or in other batches leaves the table unchanged.
+    """
+    from cellarlake.session import reliable_checkpoint
+
+    spark = incoming.sparkSession
+    database, _ = table.split(".")
+    reset_database(spark, database, replace=False)
+    merged_input = incoming
+    if spark.catalog.tableExists(table):
+        current = spark.table(table)
+        merged_input = current.unionByName(incoming.select(*current.columns))
+    merged = reliable_checkpoint(latest(merged_input), "keyed_merge")
+    merged.write.mode("overwrite").saveAsTable(table)
+    return spark.table(table)
+
+
 def table_row_counts(spark: SparkSession, tables: Sequence[str], database: str) -> DataFrame:
     """One row per table with its number of rows."""
     parts = [

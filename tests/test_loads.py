@@ -61,3 +61,15 @@ def test_latest_per_id_is_idempotent_and_order_free(spark, data_root):
     halves = lines.randomSplit([0.5, 0.5], seed=3)
     staged = latest_per_id(latest_per_id(halves[0]).unionByName(halves[1].select(*latest_per_id(halves[0]).columns)))
     assert once == twice == sorted(tuple(r) for r in staged.collect())
+
+
+def test_keyed_merge_rerun_and_batches(spark, data_root):
+    from cellarlake.sources.catalog import merge_latest_into
+
+    lines = workspace(spark, f"{data_root}/odd").lines
+    one_pass = sorted(tuple(r) for r in merge_latest_into(latest_per_id(lines), "test_keyed.one", latest_per_id).collect())
+    rerun = sorted(tuple(r) for r in merge_latest_into(latest_per_id(lines), "test_keyed.one", latest_per_id).collect())
+    first, second = lines.randomSplit([0.5, 0.5], seed=11)
+    merge_latest_into(latest_per_id(second), "test_keyed.two", latest_per_id)
+    batched = merge_latest_into(latest_per_id(first), "test_keyed.two", latest_per_id)
+    assert one_pass == rerun == sorted(tuple(r) for r in batched.collect())

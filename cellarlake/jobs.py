@@ -167,10 +167,10 @@ def source_id_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def review_upsert_latest(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Merge the lines into ``wine_landing.latest_reviews`` keyed by source id."""
+    """Load the lines into a fresh ``wine_landing.latest_reviews`` keyed by source id."""
     from cellarlake.plans.landing_load import merge_latest_reviews
 
-    return merge_latest_reviews(_lines(spark, source_dir))
+    return merge_latest_reviews(_lines(spark, source_dir), fresh=True)
 
 
 # Exploration cleaning.

@@ -41,9 +41,16 @@ def quarantine_invalid_ids(lines: DataFrame, database: str = LANDING_DB) -> Data
     return replace_table(invalid_id_lines(lines), f"{database}.invalid_id_quarantine")
 
 
-def merge_latest_reviews(lines: DataFrame, database: str = LANDING_DB) -> DataFrame:
-    """Merge lines into ``<database>.latest_reviews``, one current version per source id."""
-    return merge_latest_into(latest_per_id(lines), f"{database}.latest_reviews", latest_per_id)
+def merge_latest_reviews(lines: DataFrame, database: str = LANDING_DB, fresh: bool = False) -> DataFrame:
+    """Merge lines into ``<database>.latest_reviews``, one current version per source id.
+
+    With ``fresh`` the table is dropped first, for a load that starts over.
+    """
+    table = f"{database}.latest_reviews"
+    spark = lines.sparkSession
+    if fresh:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+    return merge_latest_into(latest_per_id(lines), table, latest_per_id)
 
 
 def write_clean_reviews(spark: SparkSession, lines: DataFrame, database: str = EXPLORATION_DB) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellarlake.functions.parsing import MISSING_TOKENS, coerce_numeric, missing_to_null
+from cellarlake.operators.cleaning import cap_outliers, drop_duplicate_rows, fill_text_nulls, impute_median
 from cellarlake.schemas import CONTENT_FIELDS, MISSING_LABEL, SOURCE_FIELDS
 from cellarlake.sources.lines import unique_lines
 
@@ -39,19 +40,12 @@ def deduplicated_rows(lines: DataFrame) -> DataFrame:
     A line logged twice is identical in every field, so this also keeps each
     ``(file_id, line_no)`` once without a separate shuffle.
     """
-    return coerced_rows(lines).distinct()
+    return drop_duplicate_rows(coerced_rows(lines))
 
 
 def fill_missing(rows: DataFrame, label: str = MISSING_LABEL) -> DataFrame:
     """Label missing text and fill missing numbers with the exact column medians."""
-    medians = rows.agg(*[F.percentile(F.col(c), F.lit(0.5)).alias(c) for c in NUMERIC_FIELDS])
-    cols = []
-    for c in CONTENT_FIELDS:
-        if c in NUMERIC_FIELDS:
-            cols.append(F.coalesce(F.col(c), medians.select(c).scalar()).alias(c))
-        else:
-            cols.append(F.coalesce(F.col(c), F.lit(label)).alias(c))
-    return rows.select(*cols)
+    return impute_median(fill_text_nulls(rows, label), NUMERIC_FIELDS)
 
 
 def clean_reviews(lines: DataFrame, label: str = MISSING_LABEL) -> DataFrame:
@@ -59,11 +53,6 @@ def clean_reviews(lines: DataFrame, label: str = MISSING_LABEL) -> DataFrame:
     return fill_missing(deduplicated_rows(lines), label)
 
 
-def cap_outliers(df: DataFrame, col: str = "price", upper: float = PRICE_CAP) -> DataFrame:
-    """Rows whose value is at most ``upper`` (inclusive); rows above are dropped, not clipped."""
-    return df.where(F.col(col) <= F.lit(upper))
-
-
 def imputation_medians(lines: DataFrame) -> DataFrame:
     """The medians used for filling, with the number of values each was taken from."""
     rows = deduplicated_rows(lines)
@@ -79,7 +68,7 @@ def duplicate_count(lines: DataFrame) -> DataFrame:
     """Lines, repeated rows and distinct rows once the id is dropped and numbers coerced."""
     once = unique_lines(lines)
     before = once.agg(F.count(F.lit(1)).alias("rows_before"))
-    after = coerced_rows(once).distinct().agg(F.count(F.lit(1)).alias("rows_after")).scalar()
+    after = drop_duplicate_rows(coerced_rows(once)).agg(F.count(F.lit(1)).alias("rows_after")).scalar()
     return before.select("rows_before", (F.col("rows_before") - after).alias("duplicates"), after.alias("rows_after"))
 
 
@@ -110,7 +99,7 @@ def cleaning_stage_shapes(lines: DataFrame, cap: float = PRICE_CAP) -> DataFrame
     """
     once = unique_lines(lines).select(*SOURCE_FIELDS)
     coerced = coerced_rows(once)
-    dedup = coerced.distinct()
+    dedup = drop_duplicate_rows(coerced)
     filled = fill_missing(dedup)
     capped = cap_outliers(filled, "price", cap)
     stages = [

@@ -8,8 +8,6 @@ frame the analysis ranks on before any row filter is applied.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +23,8 @@ from cellarlake.operators.stats import (
     scatter_density,
     trend_band,
 )
-from cellarlake.plans.exploration import PRICE_CAP, cap_outliers
+from cellarlake.operators.cleaning import cap_outliers, filter_contains, filter_equals, filter_positive
+from cellarlake.plans.exploration import PRICE_CAP
 from cellarlake.schemas import MISSING_LABEL
 
 BOX_COLUMNS = ("n", "q1", "median", "q3", "lower_whisker", "upper_whisker")
@@ -37,8 +36,7 @@ def country_variety_subset(clean: DataFrame, country: str = "Argentina", variety
     The country test is exact (case-sensitive, untrimmed); the variety test
     ignores case but not accents.
     """
-    pattern = "(?iu)" + re.escape(variety)
-    return clean.where((F.col("country") == F.lit(country)) & F.col("variety").rlike(pattern))
+    return filter_contains(filter_equals(clean, "country", country), "variety", variety)
 
 
 def price_points_scatter(clean: DataFrame, cap: float = PRICE_CAP) -> DataFrame:
@@ -109,7 +107,7 @@ def value_by_country(clean: DataFrame, k: int = 10) -> DataFrame:
     metric is a mean of ratios, not a ratio of means.
     """
     rows, _ = keep_top_groups(clean, "country", k)
-    priced = rows.where(F.col("price") > 0)
+    priced = filter_positive(rows, "price")
     means = priced.groupBy("country").agg(F.avg(value_ratio(F.col("points"), F.col("price"))).alias("mean_ratio"))
     return means.select("country", "mean_ratio", format_label(F.col("mean_ratio"), 2).alias("label")).orderBy(
         F.col("mean_ratio").desc(), F.col("country").asc()
@@ -118,7 +116,7 @@ def value_by_country(clean: DataFrame, k: int = 10) -> DataFrame:
 
 def variety_value_ranking(clean: DataFrame) -> DataFrame:
     """Per variety: priced rows and their mean points per dollar."""
-    priced = clean.where(F.col("price") > 0)
+    priced = filter_positive(clean, "price")
     return priced.groupBy("variety").agg(
         F.count(F.lit(1)).alias("review_count"),
         F.avg(value_ratio(F.col("points"), F.col("price"))).alias("mean_ratio"),

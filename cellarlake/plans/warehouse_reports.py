@@ -19,18 +19,11 @@ from pyspark.sql import functions as F
 
 from cellarlake.functions.formatting import format_money
 from cellarlake.functions.text import comparison_key
+from cellarlake.operators.cleaning import filter_equals, filter_like, filter_not_null
 from cellarlake.plans.warehouse import Warehouse, with_spellings
 from cellarlake.sources.lines import staging_lines
 
 
-def _equals_text(col: str, value: str):
-    return comparison_key(F.col(col)) == comparison_key(F.lit(value))
-
-
-def _contains_text(col: str, text: str):
-    return F.contains(comparison_key(F.col(col)), F.lit(text))
-
-
 def geography_names(wh: Warehouse) -> DataFrame:
     """region_id with the names of the region, its province and that province's country."""
     regions = wh.regions.select("region_id", F.col("name").alias("region"), "province_id")
@@ -43,7 +36,7 @@ def geography_names(wh: Warehouse) -> DataFrame:
 
 def facts_in_country(wh: Warehouse, country: str) -> DataFrame:
     """Fact rows whose region belongs to the named country."""
-    regions = geography_names(wh).where(_equals_text("country", country)).select("region_id")
+    regions = filter_equals(geography_names(wh), "country", country, collated=True).select("region_id")
     return wh.reviews.join(regions, "region_id", "left_semi")
 
 
@@ -64,7 +57,7 @@ def _top_varieties(facts: DataFrame, wh: Warehouse, k: int) -> DataFrame:
 
 def top_varieties_in_region(wh: Warehouse, region: str = "Napa Valley", k: int = 5) -> DataFrame:
     """The k commonest varieties among fact rows of every region with that name."""
-    regions = wh.regions.where(_equals_text("name", region)).select("region_id")
+    regions = filter_equals(wh.regions, "name", region, collated=True).select("region_id")
     return _top_varieties(wh.reviews.join(regions, "region_id", "left_semi"), wh, k)
 
 
@@ -79,7 +72,7 @@ def avg_price_by_points(wh: Warehouse, country: str = "US") -> DataFrame:
     The mean is rounded half up to 6 decimals (the decimal average), then to
     2 for display.  NULL scores form their own row; lowest score first.
     """
-    priced = facts_in_country(wh, country).where(F.col("price").isNotNull())
+    priced = filter_not_null(facts_in_country(wh, country), ["price"])
     return (
         priced.groupBy("points")
         .agg(F.avg("price").alias("_avg"))
@@ -103,7 +96,7 @@ def priciest_tasters(wh: Warehouse, k: int = 5) -> DataFrame:
 
 
 def _malbec_candidates(wh: Warehouse, country: str, variety: str) -> DataFrame:
-    varieties = wh.varieties.where(_contains_text("name", variety)).select("variety_id", F.col("name").alias("variety"))
+    varieties = filter_like(wh.varieties, "name", variety).select("variety_id", F.col("name").alias("variety"))
     wineries = wh.wineries.select("winery_id", F.col("name").alias("winery"))
     return facts_in_country(wh, country).join(varieties, "variety_id").join(wineries, "winery_id")
 
@@ -121,7 +114,7 @@ def best_wine_per_winery(wh: Warehouse, country: str = "ARGENTINA", variety: str
     A wine without price or score never competes.  Ordered by winery, then
     points and price descending.
     """
-    rows = _malbec_candidates(wh, country, variety).where(F.col("points").isNotNull() & F.col("price").isNotNull())
+    rows = filter_not_null(_malbec_candidates(wh, country, variety), ["points", "price"])
     best = rows.groupBy("winery").agg(F.max("points").alias("_best"))
     kept = rows.join(best, "winery").where(F.col("points") == F.col("_best"))
     return kept.orderBy(F.col("winery").asc(), F.col("points").desc(), F.col("price").desc()).select(

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarlake.functions.parsing import is_digits
+from cellarlake.operators.cleaning import delete_invalid_ids
 from cellarlake.schemas import LINE_KEY
 
 
@@ -36,7 +37,7 @@ def staging_lines(lines: DataFrame, deduplicate: bool = True) -> DataFrame:
     Pass ``deduplicate=False`` when only distinct values are needed, since
     repeated copies cannot change a distinct.
     """
-    kept = lines.where(id_is_valid())
+    kept = delete_invalid_ids(lines, "id")
     return unique_lines(kept) if deduplicate else kept
 
 

@@ -81,12 +81,12 @@ def first_copies(spark: SparkSession, output_path: str) -> DataFrame:
 def start_daily_exports(lines: DataFrame, feed_files: DataFrame, output_path: str, checkpoint: str) -> StreamingQuery:
     """Per export day and file: lines, and lines received a day or more after the day ended.
 
-    The manifest is a static table joined to the stream; late lines are
-    counted, never dropped.
+    The manifest is a static table joined to the stream (broadcast only
+    when its measured size allows); late lines are counted, never dropped.
     """
     unique = unique_arrivals(lines)
     files = feed_files.select("file_id", _utc_day(F.col("exported_at")).alias("export_day"))
-    joined = unique.join(F.broadcast(files), "file_id")
+    joined = unique.join(files, "file_id")
     late_from = F.unix_date(F.col("export_day")).cast("long") * F.lit(_DAY_MICROS) + F.lit(2 * _DAY_MICROS)
     is_late = F.unix_micros(F.col("received_at")) >= late_from
     agg = joined.groupBy("export_day", "file_id").agg(

@@ -313,10 +313,15 @@ def staging_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def inferred_file_read(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Records of the delivered files bound to header names, missing tokens as NULL."""
+    """Records bound to header names, missing tokens as NULL; column types go to ``wine_landing.inferred_types``."""
+    from cellarlake.session import reliable_checkpoint
+    from cellarlake.sources.catalog import replace_table
+    from cellarlake.sources.delimited import infer_column_types
     from cellarlake.sources.landing import header_bound_records
 
-    return header_bound_records(workspace(spark, source_dir).table("landing_records"))
+    records = reliable_checkpoint(header_bound_records(workspace(spark, source_dir).table("landing_records")), "header_bound")
+    replace_table(infer_column_types(records.drop("file_id", "record_no")), "wine_landing.inferred_types")
+    return records
 
 
 def warehouse_full_load(spark: SparkSession, source_dir: str) -> DataFrame:

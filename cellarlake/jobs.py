@@ -179,7 +179,7 @@ def exploration_clean(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the cleaned frame and its cleaning report to ``wine_exploration``."""
     from cellarlake.plans.landing_load import write_clean_reviews
 
-    return write_clean_reviews(spark, _lines(spark, source_dir))
+    return write_clean_reviews(spark, _lines(spark, source_dir), clean=_clean(spark, source_dir))
 
 
 def cleaning_stage_shapes(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -53,12 +53,16 @@ def merge_latest_reviews(lines: DataFrame, database: str = LANDING_DB, fresh: bo
     return merge_latest_into(latest_per_id(lines), table, latest_per_id)
 
 
-def write_clean_reviews(spark: SparkSession, lines: DataFrame, database: str = EXPLORATION_DB) -> DataFrame:
+def write_clean_reviews(
+    spark: SparkSession, lines: DataFrame, database: str = EXPLORATION_DB, clean: DataFrame | None = None
+) -> DataFrame:
     """Write the cleaned frame and its cleaning report; return the cleaned table.
 
     ``<database>.cleaning_report`` holds rows, columns and missing cells per
     stage, which also gives the duplicate count (read minus deduplicated
-    rows) and the cells left missing after filling.
+    rows) and the cells left missing after filling.  Pass ``clean`` to write
+    a cleaned frame already built from the same lines.
     """
     replace_table(cleaning_stage_shapes(lines), f"{database}.cleaning_report")
-    return replace_table(clean_reviews(lines), f"{database}.clean_reviews")
+    frame = clean if clean is not None else clean_reviews(lines)
+    return replace_table(frame, f"{database}.clean_reviews")

@@ -9,14 +9,13 @@ shuffle; the medians are scalar subqueries over its result.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellarlake.functions.parsing import MISSING_TOKENS, coerce_numeric, missing_to_null
 from cellarlake.operators.cleaning import cap_outliers, drop_duplicate_rows, fill_text_nulls, impute_median
 from cellarlake.schemas import CONTENT_FIELDS, MISSING_LABEL, SOURCE_FIELDS
+from cellarlake.session import reliable_checkpoint
 from cellarlake.sources.lines import unique_lines
 
 NUMERIC_FIELDS = ("points", "price")
@@ -72,56 +71,69 @@ def duplicate_count(lines: DataFrame) -> DataFrame:
     return before.select("rows_before", (F.col("rows_before") - after).alias("duplicates"), after.alias("rows_after"))
 
 
-def _missing_cells(columns: list[str], raw: bool) -> Column:
-    terms = []
+def _null_cells(columns) -> Column:
+    total = F.lit(0)
     for c in columns:
-        col = F.col(c)
-        missing = col.isNull() | col.isin(*MISSING_TOKENS) if raw else col.isNull()
-        terms.append(F.count_if(missing))
-    total = terms[0]
-    for t in terms[1:]:
-        total = total + t
-    return total.cast("bigint")
-
-
-@dataclass
-class StageShape:
-    stage: str
-    frame: DataFrame
-    raw_text: bool
+        total = total + F.when(c.isNull(), 1).otherwise(0)
+    return total
 
 
 def cleaning_stage_shapes(lines: DataFrame, cap: float = PRICE_CAP) -> DataFrame:
     """Rows, columns and missing cells after each cleaning stage.
 
-    Stages: read (14 source columns), drop_id (13, numbers coerced),
-    deduplicated, filled and capped.
+    Stages: read (14 source columns, missing in the reader's sense),
+    drop_id (13 columns, numbers coerced), deduplicated, filled and capped.
+    One aggregate over the lines (each logged line once) gives the first two
+    stages; the de-duplicated rows are materialised once and give the rest,
+    since after filling a cell can only be missing where a whole numeric
+    column was empty.
     """
     once = unique_lines(lines).select(*SOURCE_FIELDS)
-    coerced = coerced_rows(once)
-    dedup = drop_duplicate_rows(coerced)
-    filled = fill_missing(dedup)
-    capped = cap_outliers(filled, "price", cap)
-    stages = [
-        StageShape("read", once, True),
-        StageShape("drop_id", coerced, False),
-        StageShape("deduplicated", dedup, False),
-        StageShape("filled", filled, False),
-        StageShape("capped", capped, False),
-    ]
-    rows = []
-    for s in stages:
-        cols = s.frame.columns
-        rows.append(
-            s.frame.agg(
-                F.lit(s.stage).alias("stage"),
-                F.count(F.lit(1)).alias("row_count"),
-                F.lit(len(cols)).alias("column_count"),
-                _missing_cells(cols, s.raw_text).alias("missing_cells"),
-            )
+    raw_missing = _null_cells([F.when(~F.col(c).isin(*MISSING_TOKENS), F.col(c)) for c in SOURCE_FIELDS])
+    coerced_missing = _null_cells(
+        [coerce_numeric(F.col(c)) if c in NUMERIC_FIELDS else missing_to_null(F.col(c)) for c in CONTENT_FIELDS]
+    )
+    first = once.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(raw_missing).alias("raw_missing"),
+        F.sum(coerced_missing).alias("coerced_missing"),
+    )
+    dedup = reliable_checkpoint(drop_duplicate_rows(coerced_rows(lines)), "deduplicated_rows")
+    stats = dedup.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(_null_cells([F.col(c) for c in CONTENT_FIELDS])).alias("missing"),
+        F.count("price").alias("price_values"),
+        F.count("points").alias("points_values"),
+        F.percentile(F.col("price"), F.lit(0.5)).alias("median_price"),
+    )
+    d_n = stats.select("n").scalar()
+    price_empty = stats.select(F.col("price_values") == 0).scalar()
+    points_empty = stats.select(F.col("points_values") == 0).scalar()
+    filled_price = F.coalesce(F.col("price"), stats.select("median_price").scalar())
+    capped = dedup.agg(F.count_if(filled_price <= F.lit(cap)).alias("n"))
+    c_n = capped.select("n").scalar()
+
+    def empty_cells(rows):
+        return F.when(price_empty, rows).otherwise(0) + F.when(points_empty, rows).otherwise(0)
+
+    def stage(name, rows, columns, missing):
+        return F.struct(
+            F.lit(name).alias("stage"),
+            rows.cast("bigint").alias("row_count"),
+            F.lit(columns).alias("column_count"),
+            F.coalesce(missing, F.lit(0)).cast("bigint").alias("missing_cells"),
         )
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out
 
+    capped_missing = F.when(points_empty, c_n).otherwise(0)
+    rows = first.select(
+        F.explode(
+            F.array(
+                stage("read", F.col("n"), len(SOURCE_FIELDS), F.col("raw_missing")),
+                stage("drop_id", F.col("n"), len(CONTENT_FIELDS), F.col("coerced_missing")),
+                stage("deduplicated", d_n, len(CONTENT_FIELDS), stats.select("missing").scalar()),
+                stage("filled", d_n, len(CONTENT_FIELDS), empty_cells(d_n)),
+                stage("capped", c_n, len(CONTENT_FIELDS), capped_missing),
+            )
+        ).alias("_s")
+    )
+    return rows.select("_s.*")

@@ -25,6 +25,21 @@ def _order_columns(order_by: Sequence[Column | str]) -> list[Column]:
     return [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order_by]
 
 
+def _partition_offsets(tagged: DataFrame) -> DataFrame:
+    """Per partition: its first position and the rows of all partitions before it.
+
+    The table has one row per partition; it is materialised so that readers
+    of the keyed rows never rescan them to recompute it.
+    """
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        tagged.groupBy("_part")
+        .agg(F.count(F.lit(1)).alias("_rows"), F.min("_pos").alias("_first"))
+        .select("_part", "_first", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"))
+    )
+    return reliable_checkpoint(offsets, "key_offsets")
+
+
 def assign_surrogate_keys(
     df: DataFrame,
     key: str,
@@ -49,12 +64,7 @@ def assign_surrogate_keys(
             F.monotonically_increasing_id().alias("_pos"),
         )
     )
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        tagged.groupBy("_part")
-        .agg(F.count(F.lit(1)).alias("_rows"), F.min("_pos").alias("_first"))
-        .select("_part", "_first", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"))
-    )
+    offsets = _partition_offsets(tagged)
     return tagged.join(F.broadcast(offsets), "_part").select(
         (F.lit(start) + F.col("_before") + F.col("_pos") - F.col("_first")).cast("bigint").alias(key),
         *columns,
@@ -73,12 +83,7 @@ def number_rows(df: DataFrame, key: str, start: int = 1) -> DataFrame:
         df.select(*columns, F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_pos")),
         "numbered",
     )
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        tagged.groupBy("_part")
-        .agg(F.count(F.lit(1)).alias("_rows"), F.min("_pos").alias("_first"))
-        .select("_part", "_first", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"))
-    )
+    offsets = _partition_offsets(tagged)
     return tagged.join(F.broadcast(offsets), "_part").select(
         (F.lit(start) + F.col("_before") + F.col("_pos") - F.col("_first")).cast("bigint").alias(key),
         *columns,

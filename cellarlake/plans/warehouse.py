@@ -100,9 +100,9 @@ class Warehouse:
 
 
 def _dimension(kept: DataFrame, key: str, scope: tuple[str, ...] = ()) -> DataFrame:
-    """Distinct kept names (with parent ids) numbered by (name, parent)."""
+    """Distinct kept names (with parent ids) numbered by (name, parent), materialised."""
     members = kept.distinct()
-    return assign_surrogate_keys(members, key, ["name", *scope])
+    return reliable_checkpoint(assign_surrogate_keys(members, key, ["name", *scope]), key)
 
 
 def build_geography(staging: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame, DataFrame]:
@@ -169,7 +169,10 @@ def build_tasters(staging: DataFrame) -> tuple[DataFrame, DataFrame]:
         .groupBy("name_group", comparison_key(F.col("handle_s")).alias("_h"))
         .agg(F.min("taster_s").alias("name"), F.min("handle_s").alias("twitter_handle"))
     )
-    numbered = assign_surrogate_keys(grouped.select("name", "twitter_handle", "name_group"), "taster_id", ["name", "twitter_handle"])
+    numbered = reliable_checkpoint(
+        assign_surrogate_keys(grouped.select("name", "twitter_handle", "name_group"), "taster_id", ["name", "twitter_handle"]),
+        "taster_id",
+    )
     tasters = numbered.select("taster_id", "name", "twitter_handle")
     lookup = names.join(numbered.select("name_group", "taster_id"), "name_group").select("taster_s", "taster_id")
     return tasters, lookup

@@ -28,16 +28,22 @@ def _order_columns(order_by: Sequence[Column | str]) -> list[Column]:
 def _partition_offsets(tagged: DataFrame) -> DataFrame:
     """Per partition: its first position and the rows of all partitions before it.
 
-    The table has one row per partition; it is materialised so that readers
-    of the keyed rows never rescan them to recompute it.
+    The table has one row per partition (bounded by the partition count,
+    not the data), so it is computed once and kept as a local relation;
+    readers of the keyed rows never rescan them to recompute it.
     """
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
+    counts = (
         tagged.groupBy("_part")
         .agg(F.count(F.lit(1)).alias("_rows"), F.min("_pos").alias("_first"))
-        .select("_part", "_first", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"))
+        .orderBy("_part")
+        .collect()
     )
-    return reliable_checkpoint(offsets, "key_offsets")
+    rows, before = [], 0
+    for r in counts:
+        rows.append((r["_part"], r["_first"], before))
+        before += r["_rows"]
+    schema = "_part int, _first bigint, _before bigint"
+    return tagged.sparkSession.createDataFrame(rows, schema)
 
 
 def assign_surrogate_keys(

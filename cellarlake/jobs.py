@@ -15,9 +15,20 @@ from cellarlake.plans import feeds
 from cellarlake.plans import staging_reports as sr
 from cellarlake.plans import warehouse_reports as wr
 from cellarlake.plans.audit import audit_constraints as audit_tables
+from cellarlake.plans.landing_load import (
+    load_landing_files,
+    merge_latest_reviews,
+    quarantine_invalid_ids,
+    write_clean_reviews,
+)
+from cellarlake.plans.loads import warehouse_full_load as load_warehouse
+from cellarlake.plans.merge import merge_new_files, seed_warehouse
+from cellarlake.session import reliable_checkpoint, scratch_path
+from cellarlake.sources.catalog import replace_table, reset_database, save_tables, write_reports
+from cellarlake.sources.delimited import infer_column_types
+from cellarlake.sources.landing import header_bound_records
 from cellarlake.workspace import workspace
 
-
 def _wh(spark: SparkSession, source_dir: str):
     return workspace(spark, source_dir).warehouse()
 
@@ -104,8 +115,6 @@ def best_wine_per_winery(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def review_flat_view(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the denormalised review view to ``wine_reports.review_flat``."""
-    from cellarlake.sources.catalog import replace_table
-
     return replace_table(wr.review_flat_view(_wh(spark, source_dir)), "wine_reports.review_flat")
 
 
@@ -157,8 +166,6 @@ def points_parse_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def invalid_id_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the lines with invalid ids to ``wine_landing.invalid_id_quarantine``."""
-    from cellarlake.plans.landing_load import quarantine_invalid_ids
-
     return quarantine_invalid_ids(_lines(spark, source_dir))
 
 
@@ -168,8 +175,6 @@ def source_id_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def review_upsert_latest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the lines into a fresh ``wine_landing.latest_reviews`` keyed by source id."""
-    from cellarlake.plans.landing_load import merge_latest_reviews
-
     return merge_latest_reviews(_lines(spark, source_dir), fresh=True)
 
 
@@ -177,8 +182,6 @@ def review_upsert_latest(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def exploration_clean(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the cleaned frame and its cleaning report to ``wine_exploration``."""
-    from cellarlake.plans.landing_load import write_clean_reviews
-
     return write_clean_reviews(spark, _lines(spark, source_dir), clean=_clean(spark, source_dir))
 
 
@@ -298,27 +301,18 @@ def landing_encoding_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def staging_file_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the delivered files by position into ``wine_landing.staging``; rejects go to quarantine."""
-    from cellarlake.plans.landing_load import load_landing_files
-
     staged, _ = load_landing_files(spark, workspace(spark, source_dir).table("landing_records"))
     return staged
 
 
 def staging_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     """Records the positional load rejects, as written to ``wine_landing.staging_rejects``."""
-    from cellarlake.plans.landing_load import load_landing_files
-
     _, rejected = load_landing_files(spark, workspace(spark, source_dir).table("landing_records"))
     return rejected.drop("raw")
 
 
 def inferred_file_read(spark: SparkSession, source_dir: str) -> DataFrame:
     """Records bound to header names, missing tokens as NULL; column types go to ``wine_landing.inferred_types``."""
-    from cellarlake.session import reliable_checkpoint
-    from cellarlake.sources.catalog import replace_table
-    from cellarlake.sources.delimited import infer_column_types
-    from cellarlake.sources.landing import header_bound_records
-
     records = reliable_checkpoint(header_bound_records(workspace(spark, source_dir).table("landing_records")), "header_bound")
     replace_table(infer_column_types(records.drop("file_id", "record_no")), "wine_landing.inferred_types")
     return records
@@ -326,16 +320,12 @@ def inferred_file_read(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def warehouse_full_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replace the ``wine_warehouse`` database from the review lines; row count per table."""
-    from cellarlake.plans.loads import warehouse_full_load as load
-
     ws = workspace(spark, source_dir)
-    return load(spark, ws.lines, "wine_warehouse", built=ws.warehouse())
+    return load_warehouse(spark, ws.lines, "wine_warehouse", built=ws.warehouse())
 
 
 def warehouse_incremental_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     """Seed ``wine_warehouse_merge`` from the prior dimensions, then merge every delivered file."""
-    from cellarlake.plans.merge import merge_new_files, seed_warehouse
-
     ws = workspace(spark, source_dir)
     prior = {name: ws.table(f"prior_{name}") for name in ("countries", "provinces", "regions", "varieties", "tasters", "wineries")}
     seed_warehouse(spark, "wine_warehouse_merge", prior)
@@ -354,16 +344,11 @@ def trend_band_bootstrap(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def exploration_report_export(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the five charts' data sets under a fresh folder; one status row per table."""
-    from cellarlake.session import scratch_path
-    from cellarlake.sources.catalog import write_reports
-
     return write_reports(spark, er.chart_tables(_clean(spark, source_dir)), scratch_path(spark, "exploration_reports"))
 
 
 def warehouse_report_export(spark: SparkSession, source_dir: str) -> DataFrame:
     """Save the seven warehouse reports as tables of ``wine_reports``; one status row per table."""
-    from cellarlake.sources.catalog import reset_database, save_tables
-
     wh = _wh(spark, source_dir)
     reports = {
         "top_countries": wr.top_countries(wh),

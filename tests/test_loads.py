@@ -73,3 +73,27 @@ def test_keyed_merge_rerun_and_batches(spark, data_root):
     merge_latest_into(latest_per_id(second), "test_keyed.two", latest_per_id)
     batched = merge_latest_into(latest_per_id(first), "test_keyed.two", latest_per_id)
     assert one_pass == rerun == sorted(tuple(r) for r in batched.collect())
+
+
+def test_full_load_stages_and_deletes_lines(spark, data_root):
+    from cellarlake import jobs
+
+    source = f"{data_root}/odd"
+    jobs.warehouse_full_load(spark, source)
+    staged = spark.table("wine_warehouse.staging")
+    deleted = spark.table("wine_warehouse.deleted_lines")
+    quarantined = jobs.invalid_id_quarantine(spark, source)
+    assert deleted.count() == quarantined.count()
+    assert staged.where(F.col("country").isNull()).count() == 0
+    lines = workspace(spark, source).lines.dropDuplicates(["file_id", "line_no"]).count()
+    assert staged.count() + deleted.count() == lines
+
+
+def test_header_read_records_column_types(spark, data_root):
+    from cellarlake import jobs
+
+    records = jobs.inferred_file_read(spark, f"{data_root}/sf0.001")
+    types = {r.column_name: r.inferred_type for r in spark.table("wine_landing.inferred_types").collect()}
+    assert set(types) == set(records.columns) - {"file_id", "record_no"}
+    assert types["country"] == "string" and types["description"] == "string"
+    assert all(t in ("bigint", "double", "string") for t in types.values())

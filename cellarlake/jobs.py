@@ -372,3 +372,8 @@ def sender_delivery_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 def warehouse_value_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean points per dollar per warehouse country."""
     return wr.warehouse_value_by_country(_wh(spark, source_dir))
+
+
+def taster_handle_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tasters seen with several handles, with each handle's first and last receipt."""
+    return sr.taster_handle_changes(_lines(spark, source_dir))

@@ -210,3 +210,31 @@ def taster_identity_components(lines: DataFrame) -> DataFrame:
             F.coalesce(F.col("line_count"), F.lit(0)).cast("bigint").alias("line_count"),
         )
     )
+
+
+def taster_handle_changes(lines: DataFrame) -> DataFrame:
+    """Taster names seen with two or more handles, with when each handle was first and last received.
+
+    Names and handles are trimmed and compared ignoring case and accents,
+    shown by their smallest spelling; lines without a handle are left out.
+    """
+    staged = staging_lines(lines).select(
+        trim_text("taster_name").alias("name_s"), trim_text("taster_twitter_handle").alias("handle_s"), "received_at"
+    ).where((F.col("name_s") != "") & (F.col("handle_s") != ""))
+    pairs = staged.groupBy(comparison_key(F.col("name_s")).alias("_n"), comparison_key(F.col("handle_s")).alias("_h")).agg(
+        F.min("name_s").alias("_name"),
+        F.min("handle_s").alias("handle"),
+        F.min("received_at").alias("first_seen"),
+        F.max("received_at").alias("last_seen"),
+        F.count(F.lit(1)).alias("line_count"),
+    )
+    per_name = Window.partitionBy("_n")
+    return (
+        pairs.select(
+            "*",
+            F.min("_name").over(per_name).alias("taster"),
+            F.count(F.lit(1)).over(per_name).alias("_handles"),
+        )
+        .where(F.col("_handles") >= 2)
+        .select("taster", "handle", "first_seen", "last_seen", "line_count")
+    )

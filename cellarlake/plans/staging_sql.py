@@ -111,3 +111,17 @@ SELECT min(sender_s) AS sender, count(*) AS file_count,
 FROM files f LEFT JOIN lines l USING (file_id)
 GROUP BY strip_accents(lower(sender_s))
 """
+
+TASTER_HANDLE_CHANGES_SQL = r"""
+WITH once AS (SELECT DISTINCT * FROM review_lines WHERE regexp_full_match(id, '[0-9]+')),
+s AS (
+  SELECT trim(coalesce(taster_name, '')) AS n, trim(coalesce(taster_twitter_handle, '')) AS h, received_at FROM once
+),
+pairs AS (
+  SELECT strip_accents(lower(n)) AS nk, min(n) AS name, min(h) AS handle, min(received_at) AS first_seen,
+         max(received_at) AS last_seen, count(*) AS line_count
+  FROM s WHERE n <> '' AND h <> '' GROUP BY strip_accents(lower(n)), strip_accents(lower(h))
+)
+SELECT min(name) OVER (PARTITION BY nk) AS taster, handle, first_seen, last_seen, line_count
+FROM pairs QUALIFY count(*) OVER (PARTITION BY nk) >= 2
+"""

@@ -73,6 +73,7 @@ CASES = {
     "audit_constraints": ws.AUDIT_CONSTRAINTS_SQL,
     "sender_delivery_profile": ss.SENDER_DELIVERY_PROFILE_SQL,
     "warehouse_value_by_country": ws.WAREHOUSE_VALUE_BY_COUNTRY_SQL,
+    "taster_handle_changes": ss.TASTER_HANDLE_CHANGES_SQL,
 }
 
 

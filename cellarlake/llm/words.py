@@ -48,9 +48,8 @@ def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of every word in reading order, and the number of words of each text."""
-    data, offsets = utf8_bytes(pc.utf8_lower(texts))
+def hash_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A 64-bit hash of every word in reading order, its first byte, and the number of words of each text."""
     inside = _IS_WORD[data]
     starts = inside.copy()
     starts[1:] &= ~inside[:-1]
@@ -59,10 +58,10 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     at = np.flatnonzero(starts)
     counts = np.diff(np.searchsorted(at, offsets))
     if not len(at):
-        return np.empty(0, np.uint64), counts
+        return np.empty(0, np.uint64), at, counts
     place = np.arange(at[0], len(data)) - np.repeat(at, np.diff(at, append=len(data)))
     codes = _BYTE_CODES[data[at[0] :]] * _PLACE_CODES[place & (_PLACES - 1)]
-    return mix(np.add.reduceat(codes, at - at[0])), counts
+    return mix(np.add.reduceat(codes, at - at[0])), at, counts
 
 
 def shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -72,7 +71,7 @@ def shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.nd
     without words has none.  Rows are ordered by text and hash.  A slice may
     hold 16,384 texts at most.
     """
-    words, counts = word_hashes(texts)
+    words, _, counts = hash_words(*utf8_bytes(pc.utf8_lower(texts)))
     ends = np.cumsum(counts)
     factors = mix(np.arange(1, width + 1, dtype=np.uint64)) | np.uint64(1)
     sums = words * factors[0]

@@ -63,6 +63,7 @@ def similar_documents(signed: DataFrame, threshold: float = 0.8) -> DataFrame:
     more.  Each set of signatures is compared once and stands for all its
     documents by their smallest id; empty sets have no pairs.
     """
+    least = threshold * (1 - 1e-9)  # products of lengths must not round up past a pair exactly at the threshold
     sets = signed.where(F.size("signatures") > 0).groupBy("signatures").agg(F.min("id").alias("id"))
     sets = sets.withColumn("n", F.size("signatures"))
     spread = sets.select("id", "n", F.explode("signatures").alias("signature"))
@@ -71,8 +72,8 @@ def similar_documents(signed: DataFrame, threshold: float = 0.8) -> DataFrame:
     ranked = spread.join(frequency, "signature", "left").groupBy("id", "n").agg(
         F.array_sort(F.collect_list(F.struct(unique.alias("times"), "signature"))).alias("by_rarity")
     )
-    indexed = F.col("n") - F.ceil(F.col("n") * threshold) + 1
-    part = F.floor(F.log("n") / -F.log(F.lit(threshold)))
+    indexed = F.col("n") - F.ceil(F.col("n") * least) + 1
+    part = F.floor(F.log("n") / -F.log(F.lit(least)))
     index = ranked.select(
         "id", "n", part.alias("part"), F.explode(F.slice("by_rarity", F.lit(1), indexed.cast("int"))).alias("entry")
     ).where("entry.times > 1").select("id", "n", "part", "entry.signature")
@@ -80,7 +81,7 @@ def similar_documents(signed: DataFrame, threshold: float = 0.8) -> DataFrame:
     near = other.select("id_b", "n_b", "signature", F.explode(F.array(F.col("part_b"), F.col("part_b") - 1)).alias("part"))
     pairs = (
         index.join(near, ["signature", "part"])
-        .where((F.col("id") != F.col("id_b")) & (F.least("n", "n_b") >= threshold * F.greatest("n", "n_b")))
+        .where((F.col("id") != F.col("id_b")) & (F.least("n", "n_b") >= least * F.greatest("n", "n_b")))
         .select(F.least("id", "id_b").alias("id_a"), F.greatest("id", "id_b").alias("id_b")).distinct()
     )
     return (

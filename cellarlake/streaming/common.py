@@ -9,21 +9,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-LINE_DELAY = "1 day"
-
 
 def arriving_lines(spark: SparkSession, landing_dir: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
     """A stream of review lines from Parquet files dropped into ``landing_dir``."""
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir)
 
 
-def unique_arrivals(lines: DataFrame, delay: str = LINE_DELAY) -> DataFrame:
-    """Each (file_id, line_no) once.
+def unique_arrivals(lines: DataFrame) -> DataFrame:
+    """Each (file_id, line_no) once, however late or out of order its copies arrive.
 
-    A line logged twice is identical in every column, ``received_at``
-    included, so keying on it lets the watermark expire old keys.
+    The state holds one key of two numbers per line and never expires, since
+    a time limit would discard late lines along with old keys.  On large
+    feeds keep it on disk with Spark's RocksDB state store.
     """
-    return lines.withWatermark("received_at", delay).dropDuplicates(["file_id", "line_no", "received_at"])
+    return lines.dropDuplicates(["file_id", "line_no"])
 
 
 def changelog_writer(path: str):

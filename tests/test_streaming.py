@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import random
 import tempfile
+from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
@@ -88,3 +90,18 @@ def test_resends_and_hourly_windows(spark):
     assert len(firsts) == 10
     hourly = sl.hourly_arrivals(spark, f"{out}/hourly").collect()
     assert [(r.line_count, r.invalid_id_count) for r in hourly] == [(10, 1)]
+
+
+def test_lines_out_of_order_are_all_staged(spark):
+    """Made-up files whose lines span five weeks in random order, one file a batch."""
+    draw = random.Random(1)
+    lines = edge_lines(spark).where("line_no = 1").drop("file_id", "line_no", "received_at")
+    folder, out = (tempfile.mkdtemp(prefix="cellarlake-stream-") for _ in range(2))
+    numbered = lines.crossJoin(spark.createDataFrame(
+        [(f, n, datetime(2026, 1, 1) + timedelta(days=draw.randrange(35))) for f in range(30) for n in range(5)],
+        "file_id bigint, line_no bigint, received_at timestamp",
+    ))
+    numbered.repartition(30, "line_no", "received_at").write.mode("append").parquet(folder)
+    for query in sl.start_staging(arriving_lines(spark, folder, numbered.schema), f"{out}/s", f"{out}/q", f"{out}/ck"):
+        query.awaitTermination()
+    assert spark.read.parquet(f"{out}/s").count() == 150

@@ -110,7 +110,8 @@ def header_bound_records(landing_records: DataFrame, names=SOURCE_FIELDS, tokens
 
     Missing-value tokens and empty fields become NULL (``\\N`` stays text); a
     record shorter than its header is padded with NULL, and one longer is
-    left out (see ``overlong_header_records``).  Blank records are skipped.
+    left out (see ``overlong_header_records``).  A blank record is a record of
+    missing fields.  Header names match whatever their case.
     The header table has one row per file and is joined by file id.
     """
     records = landing_records.dropDuplicates(["file_id", "record_no"])
@@ -118,15 +119,15 @@ def header_bound_records(landing_records: DataFrame, names=SOURCE_FIELDS, tokens
         "file_id",
         "record_no",
         F.transform(split_fields(latin1_text(F.col("raw"))), unquote).alias("fields"),
-        F.regexp_replace(latin1_text(F.col("raw")), _TERMINATOR, "").alias("_body"),
     )
-    headers = split.where(F.col("record_no") == 0).select("file_id", F.col("fields").alias("_header"))
-    data = split.where((F.col("record_no") > 0) & (F.col("_body") != ""))
+    header = F.transform("fields", lambda name: F.lower(F.trim(name))).alias("_header")
+    headers = split.where(F.col("record_no") == 0).select("file_id", header)
+    data = split.where(F.col("record_no") > 0)
     bound = data.join(headers, "file_id")
     kept = bound.where(F.size("fields") <= F.size("_header"))
     cols = []
     for name in names:
-        pos = F.array_position(F.col("_header"), F.lit(name)).cast("int")
+        pos = F.array_position(F.col("_header"), F.lit(name.lower())).cast("int")
         value = F.when(pos > 0, F.try_element_at(F.col("fields"), pos))
         cols.append(F.when(~value.isin(*tokens), value).alias(name))
     return kept.select("file_id", "record_no", *cols)

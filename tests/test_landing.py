@@ -49,10 +49,9 @@ def _expected(records):
         else:
             accepted.add((file_id, record_no, *[None if v == "\\N" else v for v in fields]))
         header = headers[file_id]
-        body = raw.decode("latin-1").removesuffix("\r\n")
-        if body and len(latin) <= len(header):
-            named = dict(zip(header, latin))
-            bound.add((file_id, record_no, *[None if named.get(n) in TOKENS else named.get(n) for n in SOURCE_FIELDS]))
+        if len(latin) <= len(header):
+            padded = latin + [None] * (14 - len(latin))  # every header lists the fields in the same order
+            bound.add((file_id, record_no, *[None if v in TOKENS else v for v in padded]))
     return accepted, rejected, bound
 
 
@@ -76,6 +75,7 @@ DIALECT = [
     b"4;US;long;;90;20;P;R;;T;@t;T4;V;W;extra\r\n",
     b"5;US;ok;;90;20;P;R;;T;@t;" + b"t" * 256 + b";V;W\r\n",
     b"6;US;NA;None;N/A;;P;R;;T;@t;T6;V;W\r\n",
+    b"\r\n",
 ]
 
 
@@ -88,8 +88,9 @@ def test_dialect_cases(spark):
     assert staged[6].description == "NA"
     assert set(staged) == {1, 2, 6}
     rejects = {r.record_no: (r.field_count, r.reason) for r in rejected_records(records).collect()}
-    assert rejects == {3: (13, "field_count"), 4: (15, "field_count"), 5: (14, "too_long")}
+    assert rejects == {3: (13, "field_count"), 4: (15, "field_count"), 5: (14, "too_long"), 7: (1, "field_count")}
     bound = {r.record_no: r for r in header_bound_records(records).collect()}
+    assert [bound[i].id for i in sorted(bound)] == ["1", "2", "3", "5", "6", None]
     assert bound[1].title == "Title \x92s"
     assert bound[2].price == "\\N"
     assert bound[3].winery is None and bound[3].variety == "V"

@@ -83,8 +83,9 @@ w_new AS (
 ),
 t_pairs AS (SELECT DISTINCT taster_s, handle_s FROM sp WHERE taster_s <> ''),
 t_groups AS (
-  SELECT min(taster_s) AS name, min(handle_s) AS handle FROM t_pairs
-  GROUP BY strip_accents(lower(taster_s)), strip_accents(lower(handle_s))
+  SELECT DISTINCT min(taster_s) OVER (PARTITION BY strip_accents(lower(taster_s))) AS name,
+         min(handle_s) OVER (PARTITION BY strip_accents(lower(handle_s))) AS handle
+  FROM t_pairs
 ),
 t_new AS (
   SELECT * FROM t_groups g

@@ -154,6 +154,8 @@ def build_named_dimension(staging: DataFrame, spelling: str, key: str) -> tuple[
 def build_tasters(staging: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Distinct (name, handle) pairs and the name lookup.
 
+    A name is stored in its smallest equal spelling whichever handle it comes
+    with, and a handle in its own.
     The lookup matches on the name alone, so a name with k handles resolves
     to k taster ids: the fact table repeats such a line k times.
     """
@@ -164,14 +166,12 @@ def build_tasters(staging: DataFrame) -> tuple[DataFrame, DataFrame]:
         .distinct()
     )
     names = canonical_spellings(pairs.select("taster_s"), "taster_s", kept="name_group")
-    grouped = (
-        pairs.join(names, "taster_s")
-        .groupBy("name_group", comparison_key(F.col("handle_s")).alias("_h"))
-        .agg(F.min("taster_s").alias("name"), F.min("handle_s").alias("twitter_handle"))
+    handles = canonical_spellings(pairs.select("handle_s"), "handle_s", kept="twitter_handle")
+    grouped = pairs.join(names, "taster_s").join(handles, "handle_s").select("name_group", "twitter_handle").distinct()
+    tasters = assign_surrogate_keys(
+        grouped.select(F.col("name_group").alias("name"), "twitter_handle"), "taster_id", ["name", "twitter_handle"]
     )
-    numbered = assign_surrogate_keys(grouped.select("name", "twitter_handle", "name_group"), "taster_id", ["name", "twitter_handle"])
-    tasters = numbered.select("taster_id", "name", "twitter_handle")
-    lookup = names.join(numbered.select("name_group", "taster_id"), "name_group").select("taster_s", "taster_id")
+    lookup = names.join(tasters, names["name_group"] == tasters["name"]).select("taster_s", "taster_id")
     return tasters, lookup
 
 

@@ -90,7 +90,8 @@ def priciest_tasters(wh: Warehouse, k: int = 5) -> DataFrame:
     priced = wh.reviews.where(F.col("price").isNotNull()).join(
         wh.tasters.select("taster_id", F.col("name").alias("taster")), "taster_id"
     )
-    stats = priced.groupBy("taster").agg(F.avg("price").alias("_avg"), F.count(F.lit(1)).alias("review_count"))
+    exact = F.sum("price").cast("decimal(28,2)") / F.count(F.lit(1)).cast("decimal(18,0)")
+    stats = priced.groupBy("taster").agg(exact.alias("_avg"), F.count(F.lit(1)).alias("review_count"))
     top = stats.orderBy(F.col("_avg").desc(), F.col("taster").asc()).limit(k)
     return top.select("taster", format_money(F.col("_avg")).alias("avg_price"), "review_count")
 

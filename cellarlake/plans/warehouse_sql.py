@@ -94,8 +94,9 @@ t_pairs AS (
   SELECT DISTINCT taster_s, handle_s FROM sp WHERE taster_s <> ''
 ),
 t_keep AS (
-  SELECT min(taster_s) AS name, min(handle_s) AS twitter_handle
-  FROM t_pairs GROUP BY strip_accents(lower(taster_s)), strip_accents(lower(handle_s))
+  SELECT DISTINCT min(taster_s) OVER (PARTITION BY strip_accents(lower(taster_s))) AS name,
+         min(handle_s) OVER (PARTITION BY strip_accents(lower(handle_s))) AS twitter_handle
+  FROM t_pairs
 ),
 tasters AS (
   SELECT row_number() OVER (ORDER BY name, twitter_handle) AS taster_id, name, twitter_handle FROM t_keep

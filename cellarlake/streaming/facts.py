@@ -198,9 +198,11 @@ class FactStream:
             "region_m", "region", "province", "country"
         )
         pairs = self.spellings(TASTER_PAIR).join(self.spellings(TASTER_NAME), "taster_s")
-        tasters = pairs.groupBy("pair_m").agg(
-            F.min("taster_s").alias("taster"), F.min("handle_s").alias("taster_handle"), F.min("name_m").alias("name_m")
-        )
+        equal_handles = Window.partitionBy(comparison_key(F.col("handle_s")))
+        tasters = pairs.select(
+            "pair_m", "name_m", F.min("taster_s").over(Window.partitionBy("name_m")).alias("taster"),
+            F.min("handle_s").over(equal_handles).alias("taster_handle"),
+        ).distinct()
         return (
             facts.join(geo, "region_m", "left")
             .join(names(VARIETY, "variety"), "variety_m", "left")

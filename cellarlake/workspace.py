@@ -3,7 +3,8 @@
 Reports of one session share the warehouse dimensions and the cleaned
 frame: both are materialised in the checkpoint folder the first time a
 report needs them, like the tables a load job writes, and later reports
-read them back instead of re-running the load.
+read them back instead of re-running the load.  When files of the folder's
+review lines are added, removed or rewritten, everything is built anew.
 """
 
 from __future__ import annotations
@@ -18,7 +19,18 @@ from cellarlake.session import reliable_checkpoint
 from cellarlake.sources.lines import read_table
 
 _LOCK = threading.Lock()
-_OPEN: dict[tuple[str, str], "Workspace"] = {}
+_OPEN: dict[tuple[str, str], tuple[tuple, "Workspace"]] = {}
+
+
+def _files(spark: SparkSession, path: str) -> tuple:
+    """Name, size and modification time of every file under ``path``."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    listing = folder.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(folder, True)
+    found = []
+    while listing.hasNext():
+        status = listing.next()
+        found.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return tuple(sorted(found))
 
 
 class Workspace:
@@ -50,10 +62,11 @@ class Workspace:
             return self._clean
 
 
-def workspace(spark: SparkSession, source_dir: str, refresh: bool = False) -> Workspace:
-    """The workspace of ``source_dir`` in this Spark application."""
-    key = (spark.sparkContext.applicationId, source_dir.rstrip("/"))
+def workspace(spark: SparkSession, source_dir: str) -> Workspace:
+    """The workspace of ``source_dir`` in this Spark application, as long as its review lines stay the same."""
+    folder = source_dir.rstrip("/")
+    key, files = (spark.sparkContext.applicationId, folder), _files(spark, f"{folder}/review_lines.parquet")
     with _LOCK:
-        if refresh or key not in _OPEN:
-            _OPEN[key] = Workspace(spark, source_dir)
-        return _OPEN[key]
+        if key not in _OPEN or _OPEN[key][0] != files:
+            _OPEN[key] = (files, Workspace(spark, source_dir))
+        return _OPEN[key][1]

@@ -95,24 +95,26 @@ def with_next_document(docs: DataFrame, carried: list[str], id_column: str = "do
     """``docs`` with ``next_<column>`` of the document of next smaller id; the smallest id is followed by the largest.
 
     Ids must be unique and not NULL.  Documents are dealt to windows of
-    consecutive ids, so texts are moved once and no task holds them all; what
-    follows a window's last document is fetched by id.
+    consecutive ids, so texts are moved once and no task holds them all.  Each
+    window also gets a copy of the document that follows its last one.
     """
     ids = docs.select(F.col(id_column).alias("id"))
     windows = max(1, min(MOST_WINDOWS, ids.count() // WINDOW_ROWS))
     shares = [i / windows for i in range(1, windows)]
-    bounds = ids.agg(F.percentile_approx("id", shares, 100_000)).first()[0] if shares else []
-    window = F.size(F.filter(F.array(*map(F.lit, sorted(set(bounds or [])))), lambda b: b <= F.col("id"))) if bounds else F.lit(0)
-    edges = ids.withColumn("window", window).groupBy("window").agg(F.min("id").alias("last"), F.max("id").alias("first"))
-    edges = sorted(edges.collect(), key=lambda e: -e["window"])
-    after = [(e["last"], edges[(i + 1) % len(edges)]["first"]) for i, e in enumerate(edges)]
-    id_type = docs.schema[id_column].dataType.simpleString()
-    follows = docs.sparkSession.createDataFrame(after, f"_last {id_type}, _first {id_type}")
-    heads = docs.join(follows, F.col(id_column) == F.col("_first")).select(
-        "_last", *(F.col(c).alias(f"_head_{c}") for c in carried))
-    order = Window.partitionBy("_window").orderBy(F.col(id_column).desc())
-    placed = docs.withColumn("id", F.col(id_column)).withColumn("_window", window).drop("id")
-    led = placed.select("*", *(F.lead(c).over(order).alias(f"_lead_{c}") for c in carried),
-                        F.lead(F.lit(True)).over(order).alias("_inside"))
-    chosen = [F.when(F.col("_inside"), F.col(f"_lead_{c}")).otherwise(F.col(f"_head_{c}")).alias(f"next_{c}") for c in carried]
-    return led.join(heads, F.col(id_column) == F.col("_last"), "left").select(*docs.columns, *chosen)
+    bounds = sorted(set(ids.agg(F.percentile_approx("id", shares, 100_000)).first()[0] or [])) if shares else []
+    window = lambda id_: F.size(F.filter(F.array(*map(F.lit, bounds)), lambda b: b <= id_)) if bounds else F.lit(0)
+    firsts = ids.groupBy(window(F.col("id")).alias("window")).agg(F.max("id").alias("first")).collect()
+    firsts.sort(key=lambda row: -row["window"])
+    follows = {firsts[(i + 1) % len(firsts)]["first"]: row["window"] for i, row in enumerate(firsts)}
+    wanted_by = F.lit(None).cast("int")
+    if follows:
+        wanted_by = F.map_from_arrays(F.array(*map(F.lit, follows)), F.array(*map(F.lit, follows.values())))[F.col(id_column)]
+    place = lambda number, copied: F.struct(number.alias("window"), F.lit(copied).alias("copied"))
+    places = F.array_compact(F.array(place(window(F.col(id_column)), False),
+                                     F.when(wanted_by.isNotNull(), place(wanted_by, True))))
+    order = Window.partitionBy("_place.window").orderBy("_place.copied", F.col(id_column).desc())
+    return (
+        docs.select("*", F.explode(places).alias("_place"))
+        .select(*docs.columns, "_place.copied", *(F.lead(c).over(order).alias(f"next_{c}") for c in carried))
+        .where("NOT copied").drop("copied")
+    )

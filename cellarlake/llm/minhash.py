@@ -10,10 +10,10 @@ register with the probability Jaccard similarity of their weighted shingles.
 Groups of registers form bands; documents that share a band are candidates.
 Candidates whose one-bit sketches are far apart are dropped, and the others
 are verified on their whole texts.  Not all pairs of a band are compared:
-first every member is compared with the band's first document, then only
-members that are still in different groups with one another.  What is
-skipped joins documents that are already in one group, so the groups are
-those of all candidate pairs.
+first every member is compared with one document of the band, in large bands
+with several in turn, and then only members that are still in different groups
+with one another.  What is skipped joins documents that are already in one
+group, so the groups are those of all candidate pairs.
 """
 
 from __future__ import annotations
@@ -33,7 +33,9 @@ from cellarlake.session import reliable_checkpoint
 REGISTERS = 256
 BAND_ROWS = 8
 #: Unequal bits of two one-bit sketches; a pair at similarity 0.8 has 26 on average, with deviation 4.8.
-MOST_UNEQUAL_BITS = 56
+MOST_UNEQUAL_BITS = 45
+#: Beyond so many pairs a member, bands are joined by further stars before the rest is compared pair by pair.
+MOST_PAIRS_PER_MEMBER = 4
 _WORDS = REGISTERS // 64
 
 
@@ -169,8 +171,37 @@ def _close(left: str, right: str) -> Column:
     return unequal <= MOST_UNEQUAL_BITS
 
 
+def _grouped(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Members of bands that several groups share, with the ``component`` they belong to by ``links``."""
+    groups = connected_components(links)
+    placed = members.join(groups.withColumnRenamed("node", "_node"), F.col("doc.id") == F.col("_node"), "left").select(
+        "band", "doc", F.coalesce("component", "doc.id").alias("component"))
+    split = placed.groupBy("band").agg(F.min("component").alias("_a"), F.max("component").alias("_b")).where("_a < _b")
+    return reliable_checkpoint(placed.join(split.select("band"), "band"), "band_members")
+
+
+def _star(members: DataFrame, turn: int) -> DataFrame:
+    """Each member paired with one document of its band, another one in every turn, unless they share a group."""
+    drawn = F.min_by(F.struct("doc", "component"), F.struct(F.xxhash64("doc.id", F.lit(turn)), "doc.id"))
+    leaders = members.groupBy("band").agg(drawn.alias("leader"))
+    return (
+        members.join(leaders, "band").select("doc", "component", F.col("leader.doc").alias("other"),
+                                             F.col("leader.component").alias("other_component"))
+        .where((F.col("component") != F.col("other_component")) & _close("doc", "other"))
+        .select(F.least("doc.id", "other.id").alias("src"), F.greatest("doc.id", "other.id").alias("dst")).distinct()
+    )
+
+
+def _pairs_across(members: DataFrame) -> int:
+    """How many pairs of members of one band are in different groups."""
+    sizes = members.groupBy("band", "component").agg(F.count(F.lit(1)).cast("double").alias("n"))
+    pairs = sizes.groupBy("band").agg(((F.sum("n") ** 2 - F.sum(F.col("n") ** 2)) / 2).alias("pairs"))
+    return int(pairs.agg(F.coalesce(F.sum("pairs"), F.lit(0.0))).first()[0])
+
+
 def _links(pairs: DataFrame, texts: DataFrame, width: int, threshold: float) -> DataFrame:
     """The pairs (columns ``src, dst``) whose whole texts are similar enough."""
+    pairs = reliable_checkpoint(pairs, "candidate_pairs")
     with_texts = (
         pairs.join(texts.select(F.col("id").alias("src"), F.col("text").alias("src_text")), "src")
         .join(texts.select(F.col("id").alias("dst"), F.col("text").alias("dst_text")), "dst")
@@ -203,34 +234,28 @@ def near_duplicate_groups(
 
     copies = sketches.groupBy("content").agg(F.min("id").alias("first_id"))
     firsts = sketches.join(copies, (F.col("id") == F.col("first_id")) & (sketches["content"] == copies["content"]))
+    banded = firsts.select("id", F.explode("bands").alias("band"))
+    shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
+    bits = sketches.select(F.col("id").alias("_id"), F.struct("id", *(f"bits{i}" for i in range(_WORDS))).alias("doc"))
     members = reliable_checkpoint(
-        firsts.select(F.struct("id", *bits).alias("doc"), F.explode("bands").alias("band")), "bands"
+        banded.join(shared, "band").join(bits, F.col("id") == F.col("_id")).select("band", "doc"), "band_members"
     )
-    leaders = members.groupBy("band").agg(F.min("doc").alias("leader"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    shared = members.join(leaders.drop("n"), "band")
-    stars = shared.where((F.col("doc.id") != F.col("leader.id")) & _close("doc", "leader"))
-    links = _links(stars.select(F.col("doc.id").alias("src"), F.col("leader.id").alias("dst")).distinct(),
-                   texts, width, threshold)
 
-    groups = connected_components(links)
-    placed = reliable_checkpoint(
-        shared.join(groups.withColumnRenamed("node", "_node"), F.col("doc.id") == F.col("_node"), "left")
-        .select("band", "doc", F.col("leader.id").alias("leader_id"),
-                F.coalesce("component", "doc.id").alias("component")),
-        "band_members",
-    )
-    split = placed.groupBy("band").agg(F.min("component").alias("_a"), F.max("component").alias("_b")).where("_a < _b")
-    open_members = placed.where(F.col("doc.id") != F.col("leader_id")).join(split.select("band"), "band")
-    others = open_members.select("band", F.col("doc").alias("other"), F.col("component").alias("other_component"))
+    links = _links(_star(members.withColumn("component", F.col("doc.id")), 0), texts, width, threshold)
+    apart = _grouped(members, links)
+    turn, before, left = 1, float("inf"), _pairs_across(apart)
+    while left > MOST_PAIRS_PER_MEMBER * apart.count() and left < 0.8 * before:
+        links = links.unionByName(_links(_star(apart, turn), texts, width, threshold))
+        apart = _grouped(members, links)
+        turn, before, left = turn + 1, left, _pairs_across(apart)
+    others = apart.select("band", F.col("doc").alias("other"), F.col("component").alias("other_component"))
     across = (
-        open_members.join(others, "band")
+        apart.join(others, "band")
         .where((F.col("component") < F.col("other_component")) & _close("doc", "other"))
-        .select(F.col("doc.id").alias("src"), F.col("other.id").alias("dst"))
+        .select(F.least("doc.id", "other.id").alias("src"), F.greatest("doc.id", "other.id").alias("dst"))
         .distinct()
     )
-    more = _links(across, texts, width, threshold)
-    if not more.isEmpty():
-        groups = connected_components(links.unionByName(more))
+    groups = connected_components(links.unionByName(_links(across, texts, width, threshold)))
 
     return (
         sketches.select("id", "content")

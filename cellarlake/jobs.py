@@ -7,6 +7,8 @@ so in their docstring.
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cellarlake.plans import exploration as ex
@@ -22,13 +24,18 @@ from cellarlake.plans.landing_load import (
     write_clean_reviews,
 )
 from cellarlake.plans.loads import warehouse_full_load as load_warehouse
-from cellarlake.plans.merge import merge_new_files, seed_warehouse
+from cellarlake.plans.merge import DIMENSIONS, growth, merge_new_files, open_warehouse
 from cellarlake.session import reliable_checkpoint, scratch_path
 from cellarlake.sources.catalog import replace_table, reset_database, save_tables, write_reports
 from cellarlake.sources.delimited import infer_column_types
 from cellarlake.sources.landing import header_bound_records
 from cellarlake.workspace import workspace
 
+def folder_database(prefix: str, source_dir: str) -> str:
+    """The database that grows with one source folder: ``prefix`` and a checksum of the folder's path."""
+    return f"{prefix}_{zlib.crc32(source_dir.rstrip('/').encode()):08x}"
+
+
 def _wh(spark: SparkSession, source_dir: str):
     return workspace(spark, source_dir).warehouse()
 
@@ -174,8 +181,8 @@ def source_id_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def review_upsert_latest(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load the lines into a fresh ``wine_landing.latest_reviews`` keyed by source id."""
-    return merge_latest_reviews(_lines(spark, source_dir), fresh=True)
+    """Merge the lines into the folder's table ``latest_reviews``, keyed by source id; a rerun changes nothing."""
+    return merge_latest_reviews(_lines(spark, source_dir), folder_database("wine_landing", source_dir))
 
 
 # Exploration cleaning.
@@ -325,11 +332,14 @@ def warehouse_full_load(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def warehouse_incremental_merge(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Seed ``wine_warehouse_merge`` from the prior dimensions, then merge every delivered file."""
-    ws = workspace(spark, source_dir)
-    prior = {name: ws.table(f"prior_{name}") for name in ("countries", "provinces", "regions", "varieties", "tasters", "wineries")}
-    seed_warehouse(spark, "wine_warehouse_merge", prior)
-    return merge_new_files(spark, ws.lines, "wine_warehouse_merge")
+    """Merge the files not yet loaded into the folder's warehouse; rows per table at its start and added since.
+
+    The warehouse starts from the prior dimensions the first time and is continued from then on.
+    """
+    ws, database = workspace(spark, source_dir), folder_database("wine_warehouse_merge", source_dir)
+    open_warehouse(spark, database, {name: ws.table(f"prior_{name}") for name in DIMENSIONS})
+    merge_new_files(spark, ws.lines, database)
+    return growth(spark, database)
 
 
 def taster_identity_components(spark: SparkSession, source_dir: str) -> DataFrame:

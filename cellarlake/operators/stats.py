@@ -264,48 +264,31 @@ def box_stats(df: DataFrame, col: str, by: Sequence[str] = (), whis: float = 1.5
     the largest ``<= q3 + whis * IQR``.  Also returns the fences and the
     number of values outside the whiskers (which are exactly the values
     outside the fences).
+
+    Rows are counted by value first, so one pass over them gives everything,
+    and a group costs memory for its distinct values only.
     """
-    x = F.col(col).cast("double")
-    by = list(by)
-    base = df.where(x.isNotNull()).select(*by, x.alias("_x"))
-    quart = base.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile(F.col("_x"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"),
+    values = (
+        df.select(*by, F.col(col).cast("double").alias("_x")).where(F.col("_x").isNotNull())
+        .groupBy(*by, "_x").agg(F.count(F.lit(1)).alias("_n"))
     )
-    quart = quart.select(
-        *by,
-        "n",
-        F.col("_q")[0].alias("q1"),
-        F.col("_q")[1].alias("median"),
-        F.col("_q")[2].alias("q3"),
-    ).select(
-        "*",
-        (F.col("q1") - F.lit(whis) * (F.col("q3") - F.col("q1"))).alias("lo_fence"),
-        (F.col("q3") + F.lit(whis) * (F.col("q3") - F.col("q1"))).alias("hi_fence"),
+    quartiles = F.percentile("_x", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("_n"))
+    groups = values.groupBy(*by).agg(
+        F.sum("_n").alias("n"), quartiles.alias("_q"), F.collect_list(F.struct("_x", "_n")).alias("_values")
+    ).where(F.col("n") > 0)
+    q1, q3 = F.col("_q")[0], F.col("_q")[2]
+    fenced = groups.select(
+        *by, "n", q1.alias("q1"), F.col("_q")[1].alias("median"), q3.alias("q3"),
+        (q1 - F.lit(whis) * (q3 - q1)).alias("lo_fence"), (q3 + F.lit(whis) * (q3 - q1)).alias("hi_fence"), "_values",
     )
-    if by:
-        joined = _null_safe_join(base, quart.select(*by, "lo_fence", "hi_fence"), by)
-        whisk = joined.groupBy(*by).agg(
-            F.min(F.when(F.col("_x") >= F.col("lo_fence"), F.col("_x"))).alias("lower_whisker"),
-            F.max(F.when(F.col("_x") <= F.col("hi_fence"), F.col("_x"))).alias("upper_whisker"),
-            F.count_if((F.col("_x") < F.col("lo_fence")) | (F.col("_x") > F.col("hi_fence"))).alias("outlier_count"),
-        )
-        stats = _null_safe_join(quart, whisk, by)
-    else:
-        lo_f = quart.select("lo_fence").scalar()
-        hi_f = quart.select("hi_fence").scalar()
-        whisk = base.agg(
-            F.min(F.when(F.col("_x") >= lo_f, F.col("_x"))).alias("lower_whisker"),
-            F.max(F.when(F.col("_x") <= hi_f, F.col("_x"))).alias("upper_whisker"),
-            F.count_if((F.col("_x") < lo_f) | (F.col("_x") > hi_f)).alias("outlier_count"),
-        )
-        stats = quart.select(
-            "*",
-            whisk.select("lower_whisker").scalar().alias("lower_whisker"),
-            whisk.select("upper_whisker").scalar().alias("upper_whisker"),
-            whisk.select("outlier_count").scalar().alias("outlier_count"),
-        ).where(F.col("n") > 0)
-    return stats
+    at_least, at_most = (lambda v: v["_x"] >= F.col("lo_fence")), (lambda v: v["_x"] <= F.col("hi_fence"))
+    outside = F.filter("_values", lambda v: ~(at_least(v) & at_most(v)))
+    return fenced.select(
+        "*",
+        F.array_min(F.filter("_values", at_least))["_x"].alias("lower_whisker"),
+        F.array_max(F.filter("_values", at_most))["_x"].alias("upper_whisker"),
+        F.aggregate(outside, F.lit(0).cast("bigint"), lambda total, v: total + v["_n"]).alias("outlier_count"),
+    ).drop("_values")
 
 
 def beyond_whiskers(df: DataFrame, stats: DataFrame, col: str, by: Sequence[str] = ()) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cellarlake.functions.parsing import MISSING_TOKENS, coerce_numeric, missing_to_null
 from cellarlake.operators.cleaning import cap_outliers, drop_duplicate_rows, fill_text_nulls, impute_median
-from cellarlake.schemas import CONTENT_FIELDS, MISSING_LABEL, SOURCE_FIELDS
+from cellarlake.schemas import CONTENT_FIELDS, LINE_KEY, MISSING_LABEL, SOURCE_FIELDS
 from cellarlake.session import reliable_checkpoint
 from cellarlake.sources.lines import unique_lines
 
@@ -22,15 +22,15 @@ NUMERIC_FIELDS = ("points", "price")
 PRICE_CAP = 73.0
 
 
-def coerced_rows(lines: DataFrame) -> DataFrame:
-    """The 13 content fields with missing tokens as NULL and numbers coerced to double."""
+def coerced_rows(lines: DataFrame, *others: str) -> DataFrame:
+    """The 13 content fields with missing tokens as NULL and numbers coerced to double, and ``others`` as they are."""
     cols = []
     for c in CONTENT_FIELDS:
         if c in NUMERIC_FIELDS:
             cols.append(coerce_numeric(F.col(c)).alias(c))
         else:
             cols.append(missing_to_null(F.col(c)).alias(c))
-    return lines.select(*cols)
+    return lines.select(*cols, *others)
 
 
 def deduplicated_rows(lines: DataFrame) -> DataFrame:
@@ -65,9 +65,8 @@ def imputation_medians(lines: DataFrame) -> DataFrame:
 
 def duplicate_count(lines: DataFrame) -> DataFrame:
     """Lines, repeated rows and distinct rows once the id is dropped and numbers coerced."""
-    once = unique_lines(lines)
-    before = once.agg(F.count(F.lit(1)).alias("rows_before"))
-    after = drop_duplicate_rows(coerced_rows(once)).agg(F.count(F.lit(1)).alias("rows_after")).scalar()
+    before = unique_lines(lines.select(*LINE_KEY)).agg(F.count(F.lit(1)).alias("rows_before"))
+    after = drop_duplicate_rows(coerced_rows(lines)).agg(F.count(F.lit(1)).alias("rows_after")).scalar()
     return before.select("rows_before", (F.col("rows_before") - after).alias("duplicates"), after.alias("rows_after"))
 
 
@@ -88,7 +87,7 @@ def cleaning_stage_shapes(lines: DataFrame, cap: float = PRICE_CAP) -> DataFrame
     since after filling a cell can only be missing where a whole numeric
     column was empty.
     """
-    once = unique_lines(lines).select(*SOURCE_FIELDS)
+    once = unique_lines(lines, *SOURCE_FIELDS)
     raw_missing = _null_cells([F.when(~F.col(c).isin(*MISSING_TOKENS), F.col(c)) for c in SOURCE_FIELDS])
     coerced_missing = _null_cells(
         [coerce_numeric(F.col(c)) if c in NUMERIC_FIELDS else missing_to_null(F.col(c)) for c in CONTENT_FIELDS]

@@ -27,6 +27,7 @@ from cellarlake.operators.bootstrap import bootstrap_trend_band
 from cellarlake.operators.cleaning import cap_outliers, filter_contains, filter_equals, filter_positive
 from cellarlake.plans.exploration import PRICE_CAP
 from cellarlake.schemas import MISSING_LABEL
+from cellarlake.session import reliable_checkpoint
 
 BOX_COLUMNS = ("n", "q1", "median", "q3", "lower_whisker", "upper_whisker")
 
@@ -151,7 +152,7 @@ def taster_price_box(clean: DataFrame, k: int = 5, cap: float = PRICE_CAP) -> Da
 def taster_price_outliers(clean: DataFrame, k: int = 5, cap: float = PRICE_CAP) -> DataFrame:
     """Capped rows of the k busiest tasters whose price lies beyond that taster's whiskers."""
     rows, _ = _busiest_tasters(clean, k, cap)
-    stats = box_stats(rows, "price", by=["taster_name"])
+    stats = reliable_checkpoint(box_stats(rows, "price", by=["taster_name"]), "taster_boxes")
     return beyond_whiskers(rows, stats, "price", by=["taster_name"]).select(
         F.col("taster_name").alias("taster"), "title", "price"
     )
@@ -198,8 +199,11 @@ def country_price_box(clean: DataFrame) -> DataFrame:
 
 
 def country_price_outliers(clean: DataFrame) -> DataFrame:
-    """Rows priced above their own country's upper whisker."""
-    stats = box_stats(clean, "price", by=["country"])
+    """Rows priced above their own country's upper whisker.
+
+    The boxes are written out, so the join knows their size and broadcasts them if they are small.
+    """
+    stats = reliable_checkpoint(box_stats(clean, "price", by=["country"]), "country_boxes")
     high = clean.join(stats.select("country", "upper_whisker"), "country").where(F.col("price") > F.col("upper_whisker"))
     return high.select("country", "title", "winery", "price", "upper_whisker")
 

@@ -30,7 +30,7 @@ def collation_collisions(lines: DataFrame) -> DataFrame:
     All six columns are unpivoted into (column, spelling) pairs and counted in
     one aggregation; only the distinct spellings reach the collated window.
     """
-    staged = staging_lines(lines)
+    staged = staging_lines(lines, "country", "province", "region_1", "variety", "taster_name", "winery")
     pairs = F.explode(
         F.array(*[F.struct(F.lit(name).alias("column_name"), expr().alias("variant")) for name, expr in COLLATED_COLUMNS])
     )
@@ -55,7 +55,7 @@ def approx_distinct_wineries_by_country(lines: DataFrame, rsd: float = 0.01) ->
     The estimate hashes the winery under the case- and accent-insensitive
     collation, so spellings that compare equal count once.
     """
-    staged = staging_lines(lines).select(upper_key("country").alias("_c"), trim_text("winery").alias("_w"))
+    staged = staging_lines(lines, "country", "winery").select(upper_key("country").alias("_c"), trim_text("winery").alias("_w"))
     staged = staged.where(F.col("_c") != "")
     winery = F.when(F.col("_w") != "", comparison_key(F.col("_w")))
     return staged.groupBy(comparison_key(F.col("_c")).alias("_g")).agg(
@@ -75,7 +75,7 @@ def approx_heavy_wineries(
     winery is reported when its estimate reaches ``(share - tolerance / 2) * N``,
     so every winery at ``share`` is found and none below ``share - tolerance``.
     """
-    staged = staging_lines(lines).select(trim_text("winery").alias("winery"))
+    staged = staging_lines(lines, "winery").select(trim_text("winery").alias("winery"))
     keyed = staged.where(F.col("winery") != "")
     estimates = heavy_hitters(keyed, "winery", counters)
     n = staged.agg(F.count(F.lit(1)).alias("n")).scalar()
@@ -85,7 +85,7 @@ def approx_heavy_wineries(
 
 def null_profile(lines: DataFrame) -> DataFrame:
     """Per source column: NULL cells, missing cells (exploration sense), blank cells, lines."""
-    once = unique_lines(lines)
+    once = unique_lines(lines, *SOURCE_FIELDS)
     checks = []
     for c in SOURCE_FIELDS:
         col = F.col(c)
@@ -103,7 +103,7 @@ def null_profile(lines: DataFrame) -> DataFrame:
 
 def price_parse_profile(lines: DataFrame) -> DataFrame:
     """Every distinct raw price text with its frequency and both parsers' readings."""
-    counts = unique_lines(lines).groupBy(F.col("price").alias("raw_price")).agg(F.count(F.lit(1)).alias("line_count"))
+    counts = unique_lines(lines, "price").groupBy(F.col("price").alias("raw_price")).agg(F.count(F.lit(1)).alias("line_count"))
     return counts.select(
         "raw_price",
         "line_count",
@@ -114,7 +114,7 @@ def price_parse_profile(lines: DataFrame) -> DataFrame:
 
 def points_parse_profile(lines: DataFrame) -> DataFrame:
     """Every distinct raw points text with its frequency and both parsers' readings."""
-    counts = unique_lines(lines).groupBy(F.col("points").alias("raw_points")).agg(F.count(F.lit(1)).alias("line_count"))
+    counts = unique_lines(lines, "points").groupBy(F.col("points").alias("raw_points")).agg(F.count(F.lit(1)).alias("line_count"))
     return counts.select(
         "raw_points",
         "line_count",
@@ -132,19 +132,20 @@ def latest_per_id(lines: DataFrame) -> DataFrame:
     """The current version of each valid source id: its latest received line.
 
     Ties on ``received_at`` go to the larger ``file_id``, then ``line_no``.
-    ``max`` over a struct is associative and idempotent, so applying lines
-    in any batches, in any order or twice gives the same table, and the
-    aggregation combines map-side even when one id repeats many times.
+    Applying lines in any batches, in any order or twice gives the same
+    table.  The winners are found on narrow columns, combined map-side, and
+    are the hashed side of the join that fetches their texts.
     """
     valid = lines.where(id_is_valid())
-    fields = [c for c in SOURCE_FIELDS if c != "id"]
-    winner = F.max(F.struct("received_at", "file_id", "line_no", *fields)).alias("_w")
-    return valid.groupBy("id").agg(winner).select("id", *[F.col(f"_w.{c}").alias(c) for c in fields], "_w.file_id", "_w.line_no", "_w.received_at")
+    version = ("received_at", "file_id", "line_no")
+    winners = valid.groupBy("id").agg(F.max(F.struct(*version)).alias("_w")).select("id", "_w.*")
+    latest = valid.join(winners.hint("shuffle_hash"), ["id", *version], "left_semi")
+    return latest.select(*SOURCE_FIELDS, "file_id", "line_no", "received_at").distinct()
 
 
 def source_id_conflicts(lines: DataFrame) -> DataFrame:
     """Valid ids delivered with two or more distinct contents."""
-    once = unique_lines(lines).where(id_is_valid())
+    once = unique_lines(lines, *SOURCE_FIELDS, "received_at").where(id_is_valid())
     versions = once.groupBy("id", *CONTENT_FIELDS).agg(
         F.count(F.lit(1)).alias("_n"),
         F.min("received_at").alias("_first"),
@@ -166,7 +167,8 @@ def taster_identity_components(lines: DataFrame) -> DataFrame:
     accents, shown by their smallest spelling); a line joins its name and
     handle.  Each name's identity is the smallest name of its component.
     """
-    staged = staging_lines(lines).select(trim_text("taster_name").alias("name_s"), trim_text("taster_twitter_handle").alias("handle_s"))
+    staged = staging_lines(lines, "taster_name", "taster_twitter_handle").select(
+        trim_text("taster_name").alias("name_s"), trim_text("taster_twitter_handle").alias("handle_s"))
     names = canonical_spellings(staged.where(F.col("name_s") != "").select("name_s"), "name_s", kept="name")
     handles = canonical_spellings(staged.where(F.col("handle_s") != "").select("handle_s"), "handle_s", kept="handle")
     pairs = (
@@ -191,7 +193,7 @@ def taster_identity_components(lines: DataFrame) -> DataFrame:
         .agg(F.count_distinct("handle").alias("handle_count"))
     )
     line_counts = (
-        staging_lines(lines)
+        staging_lines(lines, "taster_name")
         .select(trim_text("taster_name").alias("name_s"))
         .where(F.col("name_s") != "")
         .groupBy("name_s")
@@ -218,7 +220,7 @@ def taster_handle_changes(lines: DataFrame) -> DataFrame:
     Names and handles are trimmed and compared ignoring case and accents,
     shown by their smallest spelling; lines without a handle are left out.
     """
-    staged = staging_lines(lines).select(
+    staged = staging_lines(lines, "taster_name", "taster_twitter_handle", "received_at").select(
         trim_text("taster_name").alias("name_s"), trim_text("taster_twitter_handle").alias("handle_s"), "received_at"
     ).where((F.col("name_s") != "") & (F.col("handle_s") != ""))
     pairs = staged.groupBy(comparison_key(F.col("name_s")).alias("_n"), comparison_key(F.col("handle_s")).alias("_h")).agg(

@@ -183,7 +183,7 @@ def taster_fanout(wh: Warehouse, lines: DataFrame) -> DataFrame:
     )
     spellings = wh.lookups.taster.join(tasters, "taster_id").select("taster_s", comparison_key(F.col("name")).alias("_g")).distinct()
     staged = (
-        with_spellings(staging_lines(lines), "taster_s")
+        with_spellings(staging_lines(lines, "taster_name"), "taster_s")
         .groupBy("taster_s")
         .agg(F.count(F.lit(1)).alias("_n"))
         .join(spellings, "taster_s")
@@ -198,11 +198,12 @@ def taster_fanout(wh: Warehouse, lines: DataFrame) -> DataFrame:
 
 def regionless_reviews(wh: Warehouse, lines: DataFrame) -> DataFrame:
     """Per country, staging lines and those that resolve to no region key."""
-    staged = with_spellings(staging_lines(lines), "country_s", "province_s", "region_s")
-    resolved = staged.join(wh.lookups.geography, ["country_s", "province_s", "region_s"], "left")
-    per_spelling = resolved.where(F.col("country_s") != "").groupBy("country_s").agg(
-        F.count(F.lit(1)).alias("_lines"),
-        F.count_if(F.col("region_id").isNull()).alias("_regionless"),
+    place = ["country_s", "province_s", "region_s"]
+    staged = with_spellings(staging_lines(lines, "country", "province", "region_1"), *place)
+    counted = staged.where(F.col("country_s") != "").groupBy(*place).agg(F.count(F.lit(1)).alias("_n"))
+    per_spelling = counted.join(wh.lookups.geography, place, "left").groupBy("country_s").agg(
+        F.sum("_n").alias("_lines"),
+        F.sum(F.when(F.col("region_id").isNull(), F.col("_n")).otherwise(0)).alias("_regionless"),
     )
     countries = wh.lookups.country.join(wh.countries, "country_id").select("country_s", F.col("name").alias("country"))
     return per_spelling.join(countries, "country_s").groupBy("country").agg(

@@ -15,8 +15,10 @@ from cellarlake.plans import exploration as ex
 from cellarlake.plans import exploration_reports as er
 from cellarlake.plans import feeds
 from cellarlake.plans import staging_reports as sr
+from cellarlake.plans import tasting_insights as ti
 from cellarlake.plans import warehouse_reports as wr
 from cellarlake.plans.audit import audit_constraints as audit_tables
+from cellarlake.plans.delivered import explore_delivered_files, load_delivered_files
 from cellarlake.plans.landing_load import (
     load_landing_files,
     merge_latest_reviews,
@@ -25,6 +27,7 @@ from cellarlake.plans.landing_load import (
 )
 from cellarlake.plans.loads import warehouse_full_load as load_warehouse
 from cellarlake.plans.merge import DIMENSIONS, growth, merge_new_files, open_warehouse
+from cellarlake.plans.new_members import new_dimension_members as find_new_members
 from cellarlake.session import reliable_checkpoint, scratch_path
 from cellarlake.sources.catalog import replace_table, reset_database, save_tables, write_reports
 from cellarlake.sources.delimited import infer_column_types
@@ -387,3 +390,49 @@ def warehouse_value_by_country(spark: SparkSession, source_dir: str) -> DataFram
 def taster_handle_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Tasters seen with several handles, with each handle's first and last receipt."""
     return sr.taster_handle_changes(_lines(spark, source_dir))
+
+
+# Insights into tastings and prices.
+
+def vintage_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Scores and prices by country and vintage."""
+    return ti.vintage_profile(_clean(spark, source_dir))
+
+
+def variety_note_terms(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten words that set each variety's tasting notes apart."""
+    return ti.variety_note_terms(_clean(spark, source_dir))
+
+
+def taster_adjusted_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How generously tasters score, whatever varieties they taste."""
+    return ti.taster_adjusted_scores(_clean(spark, source_dir))
+
+
+def expected_price(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each priced review's wine should cost, judged by the other reviews."""
+    return ti.expected_price(_lines(spark, source_dir))
+
+
+def price_outliers_over_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Shares of prices above the interquartile fence and the fixed cap, by month of export."""
+    return ti.price_outliers_over_time(_lines(spark, source_dir), workspace(spark, source_dir).table("feed_files"))
+
+
+# Delivered files from end to end.
+
+def new_dimension_members(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Names that the lines would add to the prior warehouse, to be looked over before a merge."""
+    ws = workspace(spark, source_dir)
+    return find_new_members(ws.lines, {name: ws.table(f"prior_{name}") for name in DIMENSIONS})
+
+
+def delivered_files_warehouse_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replace the ``wine_delivered`` warehouse from the delivered files; what became of each file's records."""
+    return load_delivered_files(spark, workspace(spark, source_dir).table("landing_records"))
+
+
+def delivered_files_exploration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean the delivered files, write their charts' data under a fresh folder, and return the run's counts."""
+    records = workspace(spark, source_dir).table("landing_records")
+    return explore_delivered_files(spark, records, scratch_path(spark, "delivered_charts"))

@@ -301,3 +301,24 @@ SELECT country, n, q1, median, q3, lower_whisker, upper_whisker, outlier_count F
 COUNTRY_PRICE_OUTLIERS_SQL = CLEAN_CTES + _box("clean", "country") + """
 SELECT country, title, winery, price, upper_whisker FROM clean JOIN b USING (country) WHERE price > upper_whisker
 """
+
+PRICE_OUTLIERS_OVER_TIME_SQL = f"""
+WITH coerced AS (
+  SELECT {_COERCED},
+    exported_at
+  FROM (SELECT DISTINCT * FROM review_lines) LEFT JOIN feed_files USING (file_id)
+),
+dedup AS (
+  SELECT {", ".join(_CONTENT)}, min(exported_at) AS exported_at FROM coerced GROUP BY ALL
+),
+clean AS (
+  SELECT exported_at, coalesce(price, (SELECT quantile_cont(price, 0.5) FROM dedup)) AS price FROM dedup
+),
+fence AS (
+  SELECT quantile_cont(price, 0.75) + 1.5 * (quantile_cont(price, 0.75) - quantile_cont(price, 0.25)) AS upper FROM clean
+)
+SELECT date_trunc('month', exported_at)::DATE AS export_month, count(*) AS review_count,
+       avg((price > (SELECT upper FROM fence))::INT) AS share_above_fence, avg((price > 73)::INT) AS share_above_cap,
+       quantile_cont(price, 0.75) + 1.5 * (quantile_cont(price, 0.75) - quantile_cont(price, 0.25)) AS month_fence
+FROM clean GROUP BY 1
+"""

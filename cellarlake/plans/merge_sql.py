@@ -110,3 +110,44 @@ UNION ALL SELECT 'tasters', (SELECT count(*) FROM prior_tasters), (SELECT count(
 UNION ALL SELECT 'wineries', (SELECT count(*) FROM prior_wineries), (SELECT count(*) FROM w_new)
 UNION ALL SELECT 'reviews', 0, (SELECT sum(k) FROM fanout)::BIGINT
 """
+
+NEW_DIMENSION_MEMBERS_SQL = r"""
+WITH staged AS (
+  SELECT trim(upper(coalesce(country, ''))) AS c, trim(coalesce(province, '')) AS p, trim(coalesce(region_1, '')) AS r,
+         trim(coalesce(variety, '')) AS v, trim(coalesce(taster_name, '')) AS t,
+         trim(coalesce(taster_twitter_handle, '')) AS h, trim(coalesce(winery, '')) AS w
+  FROM (SELECT DISTINCT * FROM review_lines) WHERE regexp_full_match(id, '[0-9]+')
+),
+shown AS (
+  SELECT min(c) OVER (PARTITION BY strip_accents(lower(c))) AS c, min(p) OVER (PARTITION BY strip_accents(lower(p))) AS p,
+         min(r) OVER (PARTITION BY strip_accents(lower(r))) AS r, min(v) OVER (PARTITION BY strip_accents(lower(v))) AS v,
+         min(t) OVER (PARTITION BY strip_accents(lower(t))) AS t, min(h) OVER (PARTITION BY strip_accents(lower(h))) AS h,
+         min(w) OVER (PARTITION BY strip_accents(lower(w))) AS w
+  FROM staged
+),
+members AS (
+  SELECT 'countries' AS table_name, c AS name, NULL AS province, NULL AS country, NULL AS twitter_handle FROM shown WHERE c <> ''
+  UNION ALL SELECT 'provinces', p, NULL, c, NULL FROM shown WHERE c <> '' AND p <> ''
+  UNION ALL SELECT 'regions', r, p, c, NULL FROM shown WHERE c <> '' AND p <> '' AND r <> ''
+  UNION ALL SELECT 'varieties', v, NULL, NULL, NULL FROM shown WHERE v <> ''
+  UNION ALL SELECT 'tasters', t, NULL, NULL, h FROM shown WHERE t <> ''
+  UNION ALL SELECT 'wineries', w, NULL, NULL, NULL FROM shown WHERE w <> ''
+),
+existing AS (
+  SELECT 'countries' AS table_name, name, NULL AS province, NULL AS country, NULL AS twitter_handle FROM prior_countries
+  UNION ALL SELECT 'provinces', p.name, NULL, coalesce(c.name, ''), NULL FROM prior_provinces p JOIN prior_countries c USING (country_id)
+  UNION ALL SELECT 'regions', r.name, coalesce(p.name, ''), coalesce(c.name, ''), NULL
+    FROM prior_regions r JOIN prior_provinces p USING (province_id) JOIN prior_countries c USING (country_id)
+  UNION ALL SELECT 'varieties', name, NULL, NULL, NULL FROM prior_varieties
+  UNION ALL SELECT 'tasters', name, NULL, NULL, coalesce(twitter_handle, '') FROM prior_tasters
+  UNION ALL SELECT 'wineries', name, NULL, NULL, NULL FROM prior_wineries
+)
+SELECT *, count(*) AS line_count FROM members m
+WHERE NOT EXISTS (
+  SELECT 1 FROM existing e
+  WHERE e.table_name = m.table_name AND strip_accents(lower(trim(e.name))) = strip_accents(lower(m.name))
+    AND strip_accents(lower(trim(e.province))) IS NOT DISTINCT FROM strip_accents(lower(m.province))
+    AND strip_accents(lower(trim(e.country))) IS NOT DISTINCT FROM strip_accents(lower(m.country))
+    AND strip_accents(lower(trim(e.twitter_handle))) IS NOT DISTINCT FROM strip_accents(lower(m.twitter_handle)))
+GROUP BY ALL
+"""

@@ -10,7 +10,9 @@ import pytest
 
 from cellarlake import jobs
 from cellarlake.plans import exploration_sql as xs
+from cellarlake.plans import merge_sql as ms
 from cellarlake.plans import staging_sql as ss
+from cellarlake.plans import tasting_insights_sql as ts
 from cellarlake.plans import warehouse_sql as ws
 
 from .compare import assert_same_rows
@@ -74,6 +76,10 @@ CASES = {
     "sender_delivery_profile": ss.SENDER_DELIVERY_PROFILE_SQL,
     "warehouse_value_by_country": ws.WAREHOUSE_VALUE_BY_COUNTRY_SQL,
     "taster_handle_changes": ss.TASTER_HANDLE_CHANGES_SQL,
+    "vintage_profile": ts.VINTAGE_PROFILE_SQL,
+    "variety_note_terms": ts.VARIETY_NOTE_TERMS_SQL,
+    "price_outliers_over_time": xs.PRICE_OUTLIERS_OVER_TIME_SQL,
+    "new_dimension_members": ms.NEW_DIMENSION_MEMBERS_SQL,
 }
 
 

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from cellarlake.functions.text import comparison_key
 
@@ -43,10 +45,23 @@ def distinct_values(df: DataFrame, cols: Sequence[str], scope: Sequence[str] = (
 
 
 def insert_ignore(existing: DataFrame, incoming: DataFrame, unique: Sequence[str] | None) -> DataFrame:
-    """Rows of ``incoming`` whose unique key is not yet present (all rows without a key)."""
+    """Rows of ``incoming`` that a table with the unique key ``unique`` takes (all rows without a key).
+
+    Text compares ignoring case and accents.  Of incoming rows with equal keys
+    the smallest is taken, and none if the table has the key; a key with a
+    NULL part equals no other.
+    """
     if not unique:
         return incoming
-    return incoming.join(existing.select(*unique).distinct(), list(unique), "left_anti")
+    is_text = {f.name: isinstance(f.dataType, StringType) for f in incoming.schema}
+    key = lambda c: comparison_key(c) if is_text[c] else F.col(c)
+    keys = [f"_key{i}" for i in range(len(unique))]
+    keyed = lambda df: df.select("*", *(key(c).alias(k) for c, k in zip(unique, keys)))
+    complete = reduce(lambda a, b: a & b, (F.col(c).isNotNull() for c in unique))
+    others = [c for c in incoming.columns if c not in unique]
+    first = keyed(incoming.where(complete)).groupBy(*keys).agg(F.min(F.struct(*unique, *others)).alias("_row"))
+    fresh = first.join(keyed(existing.select(*unique)).select(*keys), keys, "left_anti").select("_row.*")
+    return fresh.select(*incoming.columns).unionByName(incoming.where(~complete))
 
 
 def count_by(df: DataFrame, keys: Sequence[str], col: str | None = None, alias: str = "review_count") -> DataFrame:

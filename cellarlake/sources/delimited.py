@@ -1,29 +1,21 @@
-"""Delimited review files on storage, read with Spark's CSV source.
+"""Delivered review files on storage, and the column types of what they hold.
 
-``read_positional_files`` is the warehouse's staging read: fields bind by
-position to 14 text columns, and malformed records go to a quarantine.
-``read_header_files`` is the exploration read: fields bind by header name
-and missing-value tokens become NULL.  ``infer_column_types`` then picks
-bigint, double or string for each column over all files.
-
-Line breaks inside enclosed fields need ``multiLine``, which reads a file
-as one stream; that keeps a file in one task, so parallelism comes from the
-number of files.
+``read_delivered_files`` cuts files into the records that the landing service
+logs, so the positional load and the header-bound read of
+:mod:`cellarlake.sources.landing` apply to both with the same rules.
+``infer_column_types`` picks bigint, double or string for each column.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from cellarlake.functions.encoding import cp1252_from_latin1
-from cellarlake.functions.parsing import MISSING_TOKENS
-from cellarlake.schemas import SOURCE_FIELDS
 
-_CORRUPT = "_corrupt_record"
+#: One record: fields, enclosed or plain, between separators, and the line break or end of file behind them.
+_FIELD = r'(?:"(?:[^"]++|"")*+"(?=[;\r\n]|\z)|[^;\r\n]*+)'
+_RECORD = rf"{_FIELD}(?:;{_FIELD})*+(?:\r?\n|\r|\z)"
 _INTEGER = r"\A\s*[+-]?[0-9]+\s*\z"
 _NUMBER = r"\A\s*[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*\z"
 
@@ -38,73 +30,24 @@ def _check_paths(spark: SparkSession, paths: Sequence[str]) -> None:
             raise FileNotFoundError(f"review file not found: {p}")
 
 
-def _with_record_numbers(df: DataFrame) -> DataFrame:
-    """Number records 1.. within each file in file order."""
-    tagged = df.select("*", F.input_file_name().alias("source_file"), F.monotonically_increasing_id().alias("_pos"))
-    order = Window.partitionBy("source_file").orderBy("_pos")
-    return tagged.select("*", F.row_number().over(order).cast("bigint").alias("record_no")).drop("_pos")
-
-
-def read_positional_files(
-    spark: SparkSession,
-    paths: Sequence[str] | str,
-    multiline: bool = True,
-    windows_1252: bool = True,
-    line_sep: str = "\r\n",
-) -> DataFrame:
-    """Read ';'-separated files by position into 14 text columns plus a corrupt-record column.
+def read_delivered_files(spark: SparkSession, paths: Sequence[str] | str) -> DataFrame:
+    """Files on storage as records ``source_file, file_id, record_no, raw``, to be parsed like logged ones.
 
-    An empty field is '' and ``\\N`` is NULL.  Rows whose field count is
-    wrong carry the record text in ``_corrupt_record``.
+    ``file_id`` is the number that ends the file's name, or else a hash of its
+    path.  Record 0 is the header, and ``raw`` holds a record's bytes with its
+    terminator.  Line breaks inside enclosed fields leave no safe place to
+    split a file, so each is read by one task and must fit its memory.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     _check_paths(spark, paths)
-    schema = T.StructType(
-        [T.StructField(c, T.StringType(), True) for c in SOURCE_FIELDS]
-        + [T.StructField(_CORRUPT, T.StringType(), True)]
-    )
-    df = (
-        spark.read.schema(schema)
-        .option("sep", ";")
-        .option("header", True)
-        .option("encoding", "ISO-8859-1")
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("multiLine", multiline)
-        .option("lineSep", line_sep)
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", _CORRUPT)
-        .option("enforceSchema", True)
-        .csv(paths)
-    )
-    decoded = []
-    for c in SOURCE_FIELDS:
-        text = F.coalesce(F.col(c), F.lit(""))
-        if windows_1252:
-            text = cp1252_from_latin1(text)
-        decoded.append(F.when(text != F.lit("\\N"), text).alias(c))
-    return _with_record_numbers(df.select(*decoded, F.col(_CORRUPT)))
-
-
-def read_header_files(
-    spark: SparkSession, paths: Sequence[str] | str, multiline: bool = True, line_sep: str = "\r\n"
-) -> DataFrame:
-    """Read files by header name as text, with missing-value tokens as NULL."""
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    _check_paths(spark, paths)
-    df = (
-        spark.read.option("sep", ";")
-        .option("header", True)
-        .option("encoding", "ISO-8859-1")
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("multiLine", multiline)
-        .option("lineSep", line_sep)
-        .option("inferSchema", False)
-        .option("mode", "FAILFAST")
-        .csv(paths)
-    )
-    return df.select(*[F.when(~F.col(c).isin(*MISSING_TOKENS), F.col(c)).alias(c) for c in df.columns])
+    files = spark.read.format("binaryFile").load(paths).select(F.col("path").alias("source_file"), "content")
+    number = F.regexp_extract("source_file", r"([0-9]+)\.[^./]*\z", 1).try_cast("bigint")
+    text = F.decode("content", "ISO-8859-1")
+    records = F.filter(F.regexp_extract_all(text, F.lit(_RECORD), F.lit(0)), lambda r: r != "")
+    return files.select(
+        "source_file", F.coalesce(number, F.xxhash64("source_file")).alias("file_id"), F.posexplode(records)
+    ).select("source_file", "file_id", F.col("pos").cast("bigint").alias("record_no"),
+             F.encode("col", "ISO-8859-1").alias("raw"))
 
 
 def infer_column_types(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

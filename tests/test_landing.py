@@ -11,7 +11,7 @@ import duckdb
 import pytest
 
 from cellarlake.schemas import SOURCE_FIELDS
-from cellarlake.sources.delimited import infer_column_types, read_header_files, read_positional_files
+from cellarlake.sources.delimited import infer_column_types, read_delivered_files
 from cellarlake.sources.landing import header_bound_records, rejected_records, staged_records
 
 TOKENS = {'', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', '-NaN', '-nan', 'None', '<NA>', '#N/A', '#NA',
@@ -98,34 +98,34 @@ def test_dialect_cases(spark):
     assert (bound[6].description, bound[6].designation, bound[6].points, bound[6].price) == (None, None, None, None)
 
 
-def test_file_readers_round_trip(spark):
-    folder = tempfile.mkdtemp(prefix="cellarlake-files-")
-    path = os.path.join(folder, "wr_20260101_7.csv")
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_files_give_the_logged_records(spark, data_root, folder):
+    path = f"{data_root}/{folder}/landing_records.parquet"
+    rows = duckdb.connect().execute(f"SELECT DISTINCT file_id, record_no, raw FROM '{path}' ORDER BY ALL").fetchall()
+    target = tempfile.mkdtemp(prefix="cellarlake-files-")
+    for file_id, _, raw in rows:
+        with open(os.path.join(target, f"wr_20260101_{file_id}.csv"), "ab") as fh:
+            fh.write(bytes(raw))
+    read = read_delivered_files(spark, f"{target}/*.csv")
+    assert sorted((r.file_id, r.record_no, bytes(r.raw)) for r in read.collect()) == [(f, n, bytes(raw)) for f, n, raw in rows]
+
+
+def test_files_of_dialect_cases(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="cellarlake-files-"), "wr_20260101_7.csv")
+    last = b'8;US;5" of snow;;90;20;P;R;;T;@t;T8;V;W'
     with open(path, "wb") as fh:
-        fh.write(HEADER + b"".join(DIALECT[:2]) + DIALECT[5])
-    positional = read_positional_files(spark, path).orderBy("record_no").collect()
-    assert [r.record_no for r in positional] == [1, 2, 3]
-    assert positional[0].country == "España" and positional[0].title == "Title ’s"
-    assert positional[1].description == "line one\r\nline two" and positional[1].price is None
-    assert positional[1].designation == ""
-    by_header = read_header_files(spark, path)
-    assert by_header.count() == 3
-    types = {r.column_name: r.inferred_type for r in infer_column_types(by_header).collect()}
-    assert types["ID"] == "bigint" and types["points"] == "bigint" and types["country"] == "string"
+        fh.write(HEADER + b"".join(DIALECT) + last)
+    records = read_delivered_files(spark, path)
+    assert [bytes(r.raw) for r in records.orderBy("record_no").collect()] == [HEADER, *DIALECT, last]
+    staged = {r.record_no: r for r in staged_records(records).collect()}
+    assert set(staged) == {1, 2, 6, 8} and staged[8].description == '5" of snow' and staged[1].country == "España"
+    rejects = {r.record_no: (r.field_count, r.reason) for r in rejected_records(records).collect()}
+    assert rejects == {3: (13, "field_count"), 4: (15, "field_count"), 5: (14, "too_long"), 7: (1, "field_count")}
+    bound = header_bound_records(records).drop("file_id", "record_no")
+    types = {r.column_name: r.inferred_type for r in infer_column_types(bound).collect()}
+    assert types["id"] == "bigint" and types["points"] == "bigint" and types["country"] == "string"
 
 
 def test_missing_file_names_the_path(spark):
-    missing = "/nonexistent/folder/wr_missing.csv"
     with pytest.raises(FileNotFoundError, match="wr_missing.csv"):
-        read_positional_files(spark, missing)
-    with pytest.raises(FileNotFoundError, match="wr_missing.csv"):
-        read_header_files(spark, missing)
-
-
-def test_positional_reader_flags_wrong_field_counts(spark):
-    folder = tempfile.mkdtemp(prefix="cellarlake-files-")
-    path = os.path.join(folder, "wr_20260101_8.csv")
-    with open(path, "wb") as fh:
-        fh.write(HEADER + DIALECT[0] + DIALECT[2] + DIALECT[3])
-    rows = read_positional_files(spark, path).orderBy("record_no").collect()
-    assert [r._corrupt_record is None for r in rows] == [True, False, False]
+        read_delivered_files(spark, "/nonexistent/folder/wr_missing.csv")

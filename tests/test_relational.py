@@ -36,6 +36,9 @@ def test_insert_ignore_and_top_groups(spark):
     incoming = spark.createDataFrame([("US",), ("FRANCE",)], "name string")
     assert [r.name for r in insert_ignore(existing, incoming, ["name"]).collect()] == ["FRANCE"]
     assert insert_ignore(existing, incoming, None).count() == 2
+    repeated = spark.createDataFrame([("us", 1), ("Rosé", 2), ("ROSE", 3), (None, 4), (None, 5)], "name string, n int")
+    taken = insert_ignore(existing, repeated, ["name"]).collect()
+    assert sorted((r.n, r.name) for r in taken) == [(3, "ROSE"), (4, None), (5, None)]
     rows = spark.createDataFrame([("x",), ("x",), ("y",), ("z",), ("z",), (None,)], "c string")
     kept, ranking = keep_top_groups(rows, "c", 2)
     assert [(r.c, r.position, r.review_count) for r in ranking.orderBy("position").collect()] == [("x", 1, 2), ("z", 2, 2)]

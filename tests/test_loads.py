@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
+from cellarlake import jobs
 from cellarlake.plans.loads import warehouse_full_load
 from cellarlake.plans.merge import merge_new_files, seed_warehouse
+from cellarlake.plans.merge_sql import MERGE_COUNTS_SQL
 from cellarlake.plans.staging_reports import latest_per_id
 from cellarlake.workspace import workspace
 
+from .compare import assert_same_rows
+from .conftest import duck_for
+
 DIMS = ("countries", "provinces", "regions", "varieties", "tasters", "wineries")
 
 
@@ -76,8 +82,6 @@ def test_keyed_merge_rerun_and_batches(spark, data_root):
 
 
 def test_full_load_stages_and_deletes_lines(spark, data_root):
-    from cellarlake import jobs
-
     source = f"{data_root}/odd"
     jobs.warehouse_full_load(spark, source)
     staged = spark.table("wine_warehouse.staging")
@@ -90,10 +94,25 @@ def test_full_load_stages_and_deletes_lines(spark, data_root):
 
 
 def test_header_read_records_column_types(spark, data_root):
-    from cellarlake import jobs
-
     records = jobs.inferred_file_read(spark, f"{data_root}/sf0.001")
     types = {r.column_name: r.inferred_type for r in spark.table("wine_landing.inferred_types").collect()}
     assert set(types) == set(records.columns) - {"file_id", "record_no"}
     assert types["country"] == "string" and types["description"] == "string"
     assert all(t in ("bigint", "double", "string") for t in types.values())
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_merge_job_continues_its_warehouse(spark, data_root, folder):
+    source = f"{data_root}/{folder}"
+    database = jobs.folder_database("wine_warehouse_merge", source)
+    for _ in range(2):
+        merged = jobs.warehouse_incremental_merge(spark, source)
+        assert_same_rows(merged, duck_for(source).execute(MERGE_COUNTS_SQL))
+    reviews = spark.table(f"{database}.reviews")
+    assert reviews.select("review_id").distinct().count() == reviews.count()
+
+
+def test_upsert_job_merges_into_its_table(spark, data_root):
+    source = f"{data_root}/odd"
+    once = sorted(tuple(r) for r in jobs.review_upsert_latest(spark, source).collect())
+    assert once == sorted(tuple(r) for r in jobs.review_upsert_latest(spark, source).collect())

@@ -33,7 +33,9 @@ STOP_WORDS = frozenset(
     para pero por que se ser si sin sobre son su sus también un una uno y ya""".split()
 )
 #: Elements whose text is never shown or never part of the page's text.
-SILENT = frozenset("script style noscript template head title svg math textarea select option button iframe object".split())
+SILENT = frozenset(
+    "script style noscript template head title svg math textarea select datalist option button iframe object".split()
+)
 #: Elements that hold clutter, and words in class, id or role that mark such an area.
 CLUTTER = frozenset("nav footer aside form menu dialog".split())
 CLUTTER_NAMES = re.compile(
@@ -49,6 +51,21 @@ BLOCKS = frozenset(
     th thead tr ul""".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: What may stand in a page's head; any other element, and text, ends a head that is still open.
+IN_HEAD = frozenset("base basefont bgsound head link meta noframes noscript script style template title".split())
+#: Blocks that do not end an open paragraph where they begin.
+IN_PARAGRAPH = frozenset("body caption html legend tbody td tfoot th thead tr".split())
+_CELLS, _SECTIONS = frozenset(("caption", "td", "th")), frozenset(("tbody", "tfoot", "thead"))
+_TABLE = frozenset(("table", "template"))
+_NOT_IN_ITEM = (BLOCKS | SILENT) - {"address", "div", "p"}
+#: Start tags that end open elements whose end tags may be left out: those elements, and the areas not left for them.
+ENDS = {
+    "li": (frozenset(("li",)), _NOT_IN_ITEM - {"li"}),
+    **dict.fromkeys(("dt", "dd"), (frozenset(("dt", "dd")), _NOT_IN_ITEM - {"dt", "dd"})),
+    **dict.fromkeys(("td", "th"), (_CELLS, _TABLE)),
+    "tr": (_CELLS | {"tr"}, _TABLE),
+    **dict.fromkeys(_SECTIONS, (_CELLS | _SECTIONS | {"tr"}, _TABLE)),
+}
 LONG, MEDIUM = 200, 60
 MOST_LINKS, LEAST_STOP_WORDS = 0.5, 0.2
 _SPACE, _WORD = re.compile(r"\s+"), re.compile(r"[^\W\d_]+")
@@ -87,7 +104,10 @@ class _Open:
 
 
 class _Blocks(HTMLParser):
-    """Cuts a page into blocks; end tags close the nearest open element of their name."""
+    """Cuts a page into blocks; end tags close the nearest open element of their name.
+
+    Elements whose end tags may be left out also end where HTML implies it.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
@@ -103,9 +123,26 @@ class _Blocks(HTMLParser):
             self.blocks.append(Block(text, self._linked, top.area, top.in_text_area, top.in_clutter))
         self._parts, self._linked = [], 0
 
+    def end_implied(self, tag: str) -> None:
+        """Close what the start tag ``tag`` ends without an end tag."""
+        if self._open[-1].tag == "head" and tag not in IN_HEAD:
+            self._open.pop()
+        if tag in ENDS:
+            ended, areas = ENDS[tag]
+            first = len(self._open)
+            for i in range(len(self._open) - 1, 0, -1):
+                if self._open[i].tag in areas:
+                    break
+                if self._open[i].tag in ended:
+                    first = i
+            del self._open[first:]
+        if self._open[-1].tag == "p" and tag in BLOCKS and tag not in IN_PARAGRAPH:
+            self._open.pop()
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
             self.end_block()
+        self.end_implied(tag)
         if tag == "br":
             self._parts.append("\n")
         if tag == "a":
@@ -113,9 +150,6 @@ class _Blocks(HTMLParser):
         if tag in VOID or tag == "a" or (tag not in BLOCKS and tag not in SILENT):
             return
         top = self._open[-1]
-        if tag == top.tag == "p":
-            self._open.pop()
-            top = self._open[-1]
         named = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role")).lower()
         in_text = top.in_text_area or tag in TEXT_AREAS
         clutter = tag in CLUTTER or (tag == "header" and not in_text)
@@ -136,6 +170,8 @@ class _Blocks(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        if self._open[-1].tag == "head" and data.strip():
+            self._open.pop()
         if not self._open[-1].silent:
             self._parts.append(data)
             if self._links:

@@ -5,6 +5,9 @@ Every common word is an anchor, and the content words that follow it, other
 anchors skipped, form a chain.  The set of a text's chains is its fingerprint:
 it holds still when text is added elsewhere or punctuation changes.  The start
 of a text is an anchor as well, so each text with content words has a chain.
+Where common words are rare, as in lists or other languages, every word that
+the chain of the last anchor does not reach starts a chain of its own, so
+changes show all along the text.
 
 Everything here is DataFrame expressions; no Python runs on the rows.
 """
@@ -30,15 +33,17 @@ def spot_signatures(text: Column, chain: int = CHAIN) -> Column:
     """Sorted distinct hashes of the chains that follow the anchors of ``text``; empty for NULL.
 
     Words are runs of letters and digits in lower case.  At the end of a text
-    chains may be shorter.
+    the chains of anchors may be shorter; words out of reach of an anchor only
+    start full chains.
     """
     word = r"[\p{L}\p{N}]"
     anchor = rf"(?<!{word})(?:{'|'.join(dict.fromkeys(ANCHORS))})(?!{word})"
     plain = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), anchor, "\x01")
     marked = F.concat(F.lit("\x01 "), F.regexp_replace(plain, r"[^\p{L}\p{N}\x01]+", " "))
-    following = rf"\x01(?=[ \x01]*({word}+(?:[ \x01]+{word}+){{0,{chain - 1}}}))"
-    chains = F.array_distinct(F.regexp_extract_all(marked, F.lit(following), F.lit(1)))
-    return F.array_sort(F.array_distinct(F.transform(chains, lambda c: F.hash(F.regexp_replace(c, r"[ \x01]+", " ")))))
+    reached = rf"\x01[ \x01]*+(?=({word}++(?:[ \x01]++{word}++){{0,{chain - 1}}}))"
+    unreached = rf"(?<= ){word}++ (?=(?:{word}++ ){{{chain - 1}}}({word}++(?:[ \x01]++{word}++){{{chain - 1}}}))"
+    chains = F.concat(*(F.regexp_extract_all(marked, F.lit(p), F.lit(1)) for p in (reached, unreached)))
+    return F.array_sort(F.array_distinct(F.transform(chains, lambda c: F.hash(F.replace(c, F.lit(" \x01"), F.lit(""))))))
 
 
 def fingerprint(signatures: Column) -> Column:

@@ -102,6 +102,16 @@ def test_chains_follow_anchors(spark):
     assert [r.like for r in rows] == [0.5, 1.0, 1.0]
 
 
+def test_chains_cover_texts_without_anchors(spark):
+    words, others = _text(7, 100), _text(8, 100)
+    changed = [" ".join([*words[:i], "new", *words[i + 1 :]]) for i in range(100)]
+    rows = [(" ".join(words), text) for text in [" ".join(words[:3] + others[3:]), *changed]]
+    like = spots.likeness(*(spots.spot_signatures(F.col(c)) for c in "ab"))
+    got = [r.like for r in spark.createDataFrame(rows, "a string, b string").select(like.alias("like")).collect()]
+    assert got[0] < 0.1
+    assert all(0.9 < x < 1 for x in got[1:])
+
+
 def test_similar_signature_sets_match_brute_force(spark):
     draw = random.Random(5)
     common = draw.sample(range(10_000), 60)

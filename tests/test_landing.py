@@ -5,14 +5,19 @@ from __future__ import annotations
 import csv
 import io
 import os
+import re
 import tempfile
 
 import duckdb
+import numpy as np
 import pytest
 
 from cellarlake.schemas import SOURCE_FIELDS
+from cellarlake.session import reliable_checkpoint
+from cellarlake.sources import delimited
 from cellarlake.sources.delimited import infer_column_types, read_delivered_files
 from cellarlake.sources.landing import header_bound_records, rejected_records, staged_records
+from cellarlake.sources.pieces import read_pieces
 
 TOKENS = {'', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', '-NaN', '-nan', 'None', '<NA>', '#N/A', '#NA',
           '#N/A N/A', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN'}
@@ -129,3 +134,36 @@ def test_files_of_dialect_cases(spark):
 def test_missing_file_names_the_path(spark):
     with pytest.raises(FileNotFoundError, match="wr_missing.csv"):
         read_delivered_files(spark, "/nonexistent/folder/wr_missing.csv")
+
+
+_FIELD = r'(?:"(?:[^"]|"")*+"(?=[;\r\n]|\Z)|[^;\r\n]*+)'
+WHOLE_RECORD = re.compile(rf"{_FIELD}(?:;{_FIELD})*+(?:\r?\n|\r|\Z)")
+
+
+def test_files_cut_anywhere_give_the_same_records(spark, monkeypatch):
+    # Made up for the test: random strings of the characters that matter to the dialect.
+    random = np.random.default_rng(5)
+    symbols = ['"', '"', ";", "\n", "\r\n", "\r", "a", "bc", '""', ';"', '";', '"\n', "\xe9"]
+    target = tempfile.mkdtemp(prefix="cellarlake-files-")
+    expected = {}
+    for i in range(40):
+        text = "".join(random.choice(symbols[i % 3 :], random.integers(0, 400)))
+        data = (b"\xef\xbb\xbf" if i % 10 == 0 else b"") + text.encode("latin-1")
+        with open(os.path.join(target, f"f_{i}.csv"), "wb") as fh:
+            fh.write(data)
+        found = [r for r in WHOLE_RECORD.findall(data.decode("latin-1")) if r]
+        expected |= {(i, n): r.encode("latin-1") for n, r in enumerate(found)}
+
+    def in_small_blocks(*args):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", 53)
+        spark.conf.set("spark.sql.files.openCostInBytes", 1)
+        try:
+            return reliable_checkpoint(read_pieces(*args))
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
+            spark.conf.unset("spark.sql.files.openCostInBytes")
+
+    for read in (in_small_blocks, read_pieces):
+        monkeypatch.setattr(delimited, "read_pieces", read)
+        rows = delimited.read_delivered_files(spark, f"{target}/*.csv").collect()
+        assert len(rows) == len(expected) and {(r.file_id, r.record_no): bytes(r.raw) for r in rows} == expected

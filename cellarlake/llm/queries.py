@@ -23,6 +23,7 @@ from cellarlake.llm.secrets import KINDS, scan_secrets
 from cellarlake.llm.token_totals import TokenTotals
 from cellarlake.llm.url_rules import judge_urls
 from cellarlake.llm.vectors import link_vectors
+from cellarlake.llm.warc import archive_round_trip
 from cellarlake.session import scratch_path
 from cellarlake.sources.lines import read_table
 
@@ -122,3 +123,8 @@ def token_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     totals = TokenTotals(spark, scratch_path(spark, "token_totals"), {"word_bpe_49k": tokenizer_file()})
     totals.commit(1, read_table(spark, source_dir, "documents"))
     return totals.totals()
+
+
+def page_archives(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All pages written to web archives, repeated ones as revisits, and what the archives say when read back."""
+    return archive_round_trip(read_table(spark, source_dir, "pages"))

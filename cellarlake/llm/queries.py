@@ -20,6 +20,7 @@ from cellarlake.llm.mixing import mix_sources
 from cellarlake.llm.packing import pack_documents
 from cellarlake.llm.quality import score_documents, train_quality_model
 from cellarlake.llm.secrets import KINDS, scan_secrets
+from cellarlake.llm.token_alignment import align_tokens
 from cellarlake.llm.token_totals import TokenTotals
 from cellarlake.llm.url_rules import judge_urls
 from cellarlake.llm.vectors import link_vectors
@@ -128,3 +129,10 @@ def token_totals(spark: SparkSession, source_dir: str) -> DataFrame:
 def page_archives(spark: SparkSession, source_dir: str) -> DataFrame:
     """All pages written to web archives, repeated ones as revisits, and what the archives say when read back."""
     return archive_round_trip(read_table(spark, source_dir, "pages"))
+
+
+def aligned_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How a byte-level and a SentencePiece tokenizer cut every document, and how usual the linked tokens are."""
+    folder = os.environ["TOKENIZER_DIR"]
+    files = (os.path.join(folder, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return align_tokens(read_table(spark, source_dir, "documents"), *files)

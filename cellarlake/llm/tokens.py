@@ -32,7 +32,7 @@ _CLASS = np.array(
 )
 _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 #: The characters by which byte-level vocabularies name the bytes that do not print.
-_BYTE_NAMES = {b: 256 + i for i, b in enumerate([*range(33), *range(127, 161), 173])}
+BYTE_NAMES = {b: 256 + i for i, b in enumerate([*range(33), *range(127, 161), 173])}
 #: Whether a text may be cut between a byte of the first class and one of the second.
 _CUT = np.zeros((6, 6), bool)
 _CUT[_SPACE] = _CUT[_DIGIT] = _CUT[:, _DIGIT] = True
@@ -75,7 +75,7 @@ class WordTokenizer:
         rest, spell = iter(others), self._tokenizer.model.tokenize
         for word, is_plain in zip(words, plain):
             if is_plain and not word.isascii():
-                word = word.lower().encode().decode("latin-1").translate(_BYTE_NAMES)
+                word = word.lower().encode().decode("latin-1").translate(BYTE_NAMES)
             yield [token.id for token in spell(word)] if is_plain else next(rest).ids
 
     def _learn(self, words: list[str]) -> None:

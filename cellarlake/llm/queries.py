@@ -25,6 +25,7 @@ from cellarlake.llm.token_totals import TokenTotals
 from cellarlake.llm.url_rules import judge_urls
 from cellarlake.llm.vectors import link_vectors
 from cellarlake.llm.warc import archive_round_trip
+from cellarlake.llm.whitening import whiten_vectors
 from cellarlake.session import scratch_path
 from cellarlake.sources.lines import read_table
 
@@ -131,6 +132,11 @@ def page_archives(spark: SparkSession, source_dir: str) -> DataFrame:
     return archive_round_trip(read_table(spark, source_dir, "pages"))
 
 
+def whitened_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All embeddings along the four leading components of their covariance, with unit variance."""
+    return whiten_vectors(read_table(spark, source_dir, "embeddings"))
+
+
 def aligned_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
     """How a byte-level and a SentencePiece tokenizer cut every document, and how usual the linked tokens are."""
     folder = os.environ["TOKENIZER_DIR"]

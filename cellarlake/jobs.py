@@ -18,13 +18,13 @@ from cellarlake.plans import staging_reports as sr
 from cellarlake.plans import tasting_insights as ti
 from cellarlake.plans import warehouse_reports as wr
 from cellarlake.plans.audit import audit_constraints as audit_tables
-from cellarlake.plans.delivered import explore_delivered_files, load_delivered_files
 from cellarlake.plans.landing_load import (
     load_landing_files,
     merge_latest_reviews,
     quarantine_invalid_ids,
     write_clean_reviews,
 )
+from cellarlake.plans.load_history import load_history, merge_months, open_history
 from cellarlake.plans.loads import warehouse_full_load as load_warehouse
 from cellarlake.plans.merge import DIMENSIONS, growth, merge_new_files, open_warehouse
 from cellarlake.plans.new_members import new_dimension_members as find_new_members
@@ -345,6 +345,14 @@ def warehouse_incremental_merge(spark: SparkSession, source_dir: str) -> DataFra
     return growth(spark, database)
 
 
+def warehouse_load_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Grow the folder's second warehouse by the months not yet loaded; what every month added."""
+    ws, database = workspace(spark, source_dir), folder_database("wine_warehouse_history", source_dir)
+    open_history(spark, database, {name: ws.table(f"prior_{name}") for name in DIMENSIONS})
+    merge_months(spark, ws.lines, database)
+    return load_history(spark, database)
+
+
 def taster_identity_components(spark: SparkSession, source_dir: str) -> DataFrame:
     """Taster names grouped into identities through shared handles."""
     return sr.taster_identity_components(_lines(spark, source_dir))
@@ -419,20 +427,7 @@ def price_outliers_over_time(spark: SparkSession, source_dir: str) -> DataFrame:
     return ti.price_outliers_over_time(_lines(spark, source_dir), workspace(spark, source_dir).table("feed_files"))
 
 
-# Delivered files from end to end.
-
 def new_dimension_members(spark: SparkSession, source_dir: str) -> DataFrame:
     """Names that the lines would add to the prior warehouse, to be looked over before a merge."""
     ws = workspace(spark, source_dir)
     return find_new_members(ws.lines, {name: ws.table(f"prior_{name}") for name in DIMENSIONS})
-
-
-def delivered_files_warehouse_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Replace the ``wine_delivered`` warehouse from the delivered files; what became of each file's records."""
-    return load_delivered_files(spark, workspace(spark, source_dir).table("landing_records"))
-
-
-def delivered_files_exploration(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Clean the delivered files, write their charts' data under a fresh folder, and return the run's counts."""
-    records = workspace(spark, source_dir).table("landing_records")
-    return explore_delivered_files(spark, records, scratch_path(spark, "delivered_charts"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,19 +16,21 @@ from cellarlake.plans.warehouse import build_warehouse
 from cellarlake.schemas import SOURCE_FIELDS
 from cellarlake.session import reliable_checkpoint
 from cellarlake.sources.catalog import replace_table, write_reports
+from cellarlake.sources.delimited import read_delivered_files
 from cellarlake.sources.landing import header_bound_records
 from cellarlake.sources.lines import id_is_valid
 
 DELIVERED_DB = "wine_delivered"
 
 
-def load_delivered_files(spark: SparkSession, landing_records: DataFrame, database: str = DELIVERED_DB) -> DataFrame:
-    """Replace the warehouse ``database`` by the delivered records; per file, what became of each record.
+def load_delivered_files(spark: SparkSession, paths: Sequence[str] | str, database: str = DELIVERED_DB) -> DataFrame:
+    """Replace the warehouse ``database`` by the review files at ``paths``; per file, what became of each record.
 
     Records are accepted or rejected by the positional load, whose tables go
     to ``<database>_landing``; accepted ones with an invalid id are deleted.
     ``fact_rows`` exceeds ``staged_records`` where a taster has several handles.
     """
+    landing_records = reliable_checkpoint(read_delivered_files(spark, paths), "delivered_records")
     staged, rejected = load_landing_files(spark, landing_records, f"{database}_landing")
     lines = staged.withColumnRenamed("record_no", "line_no")
     warehouse = build_warehouse(lines)
@@ -47,15 +51,15 @@ def load_delivered_files(spark: SparkSession, landing_records: DataFrame, databa
 
 
 def explore_delivered_files(
-    spark: SparkSession, landing_records: DataFrame, chart_folder: str, database: str = DELIVERED_DB, cap: float = PRICE_CAP
+    spark: SparkSession, paths: Sequence[str] | str, chart_folder: str, database: str = DELIVERED_DB, cap: float = PRICE_CAP
 ) -> DataFrame:
-    """Clean the delivered records, write the clean table and every chart's data, and return one row of counts.
+    """Clean the review files at ``paths``, write the clean table and every chart's data, and return one row of counts.
 
     The clean table is ``<database>_exploration.clean_reviews``; charts go to
     folders of their own in ``chart_folder``, and what became of each is in
     ``<database>_exploration.charts``.
     """
-    records = reliable_checkpoint(header_bound_records(landing_records).select(*SOURCE_FIELDS), "header_bound")
+    records = reliable_checkpoint(header_bound_records(read_delivered_files(spark, paths)).select(*SOURCE_FIELDS), "header_bound")
     distinct = reliable_checkpoint(deduplicated_rows(records), "deduplicated_rows")
     clean = replace_table(fill_missing(distinct), f"{database}_exploration.clean_reviews")
     replace_table(write_reports(spark, chart_tables(clean), chart_folder), f"{database}_exploration.charts")

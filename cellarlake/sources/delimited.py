@@ -121,8 +121,8 @@ def _numbered_lines(lines: pd.DataFrame) -> pd.DataFrame:
 def read_delivered_files(spark: SparkSession, paths: Sequence[str] | str) -> DataFrame:
     """Files on storage as records ``source_file, file_id, record_no, raw``, to be parsed like logged ones.
 
-    ``file_id`` is the number that ends the file's name, or else a hash of its
-    path.  Record 0 is the header, and ``raw`` holds a record's bytes with its
+    ``file_id`` is the number of the file's ``file_id=`` folder, or that which
+    ends its name, or else a hash of its path.  Record 0 is the header, and ``raw`` holds a record's bytes with its
     terminator.  A quote that never closes, or that closes in the middle of a
     field, is an ordinary character.  A task holds one block of a file at most;
     the driver sees one row per block.
@@ -138,7 +138,7 @@ def read_delivered_files(spark: SparkSession, paths: Sequence[str] | str) -> Dat
     in_order = F.array_sort(F.collect_list(F.struct(*_LINE[1:], "line")))
     joined = placed.where(~F.col("whole")).groupBy("source_file", "record_no").agg(F.array_join(in_order["line"], "").alias("line"))
     records = placed.where("whole").select("source_file", "record_no", "line").unionByName(joined)
-    number = F.regexp_extract("source_file", r"([0-9]+)\.[^./]*\z", 1).try_cast("bigint")
+    number = F.coalesce(*(F.regexp_extract("source_file", p, 1).try_cast("bigint") for p in (r"/file_id=([0-9]+)/", r"([0-9]+)\.[^./]*\z")))
     return records.select("source_file", F.coalesce(number, F.xxhash64("source_file")).alias("file_id"), "record_no",
                           F.encode("line", "ISO-8859-1").alias("raw"))
 

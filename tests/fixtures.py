@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import datetime
+import os
+import tempfile
 
+import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
 LINE_SCHEMA = (
@@ -40,3 +43,13 @@ def edge_lines(spark: SparkSession) -> DataFrame:
              1, i + 1, base + datetime.timedelta(minutes=i))
         )
     return spark.createDataFrame(rows, LINE_SCHEMA)
+
+
+def write_delivered_files(source: str) -> str:
+    """Write the files whose records ``source`` holds to a new folder; returns the pattern of their paths."""
+    query = f"SELECT DISTINCT file_id, record_no, raw FROM '{source}/landing_records.parquet' ORDER BY ALL"
+    target = tempfile.mkdtemp(prefix="cellarlake-files-")
+    for file_id, _, raw in duckdb.connect().execute(query).fetchall():
+        with open(os.path.join(target, f"wr_20260101_{file_id}.csv"), "ab") as fh:
+            fh.write(bytes(raw))
+    return f"{target}/*.csv"

@@ -19,6 +19,8 @@ from cellarlake.sources.delimited import infer_column_types, read_delivered_file
 from cellarlake.sources.landing import header_bound_records, rejected_records, staged_records
 from cellarlake.sources.pieces import read_pieces
 
+from .fixtures import write_delivered_files
+
 TOKENS = {'', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', '-NaN', '-nan', 'None', '<NA>', '#N/A', '#NA',
           '#N/A N/A', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN'}
 
@@ -107,11 +109,7 @@ def test_dialect_cases(spark):
 def test_files_give_the_logged_records(spark, data_root, folder):
     path = f"{data_root}/{folder}/landing_records.parquet"
     rows = duckdb.connect().execute(f"SELECT DISTINCT file_id, record_no, raw FROM '{path}' ORDER BY ALL").fetchall()
-    target = tempfile.mkdtemp(prefix="cellarlake-files-")
-    for file_id, _, raw in rows:
-        with open(os.path.join(target, f"wr_20260101_{file_id}.csv"), "ab") as fh:
-            fh.write(bytes(raw))
-    read = read_delivered_files(spark, f"{target}/*.csv")
+    read = read_delivered_files(spark, write_delivered_files(f"{data_root}/{folder}"))
     assert sorted((r.file_id, r.record_no, bytes(r.raw)) for r in read.collect()) == [(f, n, bytes(raw)) for f, n, raw in rows]
 
 

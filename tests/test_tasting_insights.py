@@ -9,8 +9,11 @@ import pandas as pd
 import pytest
 
 from cellarlake import jobs
+from cellarlake.plans.delivered import explore_delivered_files, load_delivered_files
 from cellarlake.plans.tasting_insights import taster_effects
 
+from .fixtures import write_delivered_files
+
 
 def test_taster_effects_match_least_squares():
     random = np.random.default_rng(5)
@@ -48,7 +51,7 @@ def test_expected_prices_beat_the_score_line(spark, data_root, folder):
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_delivered_files_account_for_every_record(spark, data_root, folder):
     source = f"{data_root}/{folder}"
-    rows = jobs.delivered_files_warehouse_load(spark, source).collect()
+    rows = load_delivered_files(spark, write_delivered_files(source)).collect()
     records = jobs.workspace(spark, source).table("landing_records")
     assert len(rows) == records.select("file_id").distinct().count()
     assert all(r.data_records == r.rejected_records + r.invalid_id_records + r.staged_records for r in rows)
@@ -57,9 +60,9 @@ def test_delivered_files_account_for_every_record(spark, data_root, folder):
     assert sum(r.fact_rows for r in rows) == spark.table("wine_delivered.reviews").count()
 
 
-def test_delivered_files_exploration_counts(spark, data_root):
+def test_delivered_files_exploration_counts(spark, data_root, tmp_path):
     source = f"{data_root}/sf0.001"
-    (row,) = jobs.delivered_files_exploration(spark, source).collect()
+    (row,) = explore_delivered_files(spark, write_delivered_files(source), f"{tmp_path}/charts").collect()
     clean = spark.table("wine_delivered_exploration.clean_reviews")
     assert row.rows_read == jobs.inferred_file_read(spark, source).count()
     assert row.clean_rows == clean.count() == row.rows_read - row.duplicate_rows

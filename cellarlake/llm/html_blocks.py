@@ -39,11 +39,14 @@ SILENT = frozenset(
 #: Elements that hold clutter, and words in class, id or role that mark such an area.
 CLUTTER = frozenset("nav footer aside form menu dialog".split())
 CLUTTER_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|advertising|banner|breadcrumbs?|comments?|complementary|contentinfo|"
+    r"(?:^|(?<=[\s_-]))(ads?|adverts?|advertisement|advertising|banner|breadcrumbs?|comments?|complementary|contentinfo|"
     r"consent|cookies?|disqus|dialog|footer|header|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|popup|"
-    r"promo|related|replies|respond|share|sharing|sidebar|social|sponsor(?:ed)?|subscribe|toolbar|widget)(?:$|[\s_-])"
+    r"promo|related|replies|respond|share|sharing|sidebar|social|sponsor(?:ed)?|subscribe|toolbar|widget)(?=$|[\s_-])"
 )
 TEXT_AREAS = frozenset(("article", "main"))
+#: Part of a name, or being a form, says nothing about an element that holds this share of the page's text, or the smaller
+#: share and the main part or heading of the page: wrappers of whole pages are named after what they contain.
+ALL_TEXT, MOST_TEXT = 0.9, 0.5
 #: Elements that end a block where they begin and end.
 BLOCKS = frozenset(
     """address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure
@@ -80,6 +83,7 @@ class Block:
     area: int
     in_text_area: bool
     in_clutter: bool
+    named: tuple[int, ...] = ()  # the elements around it that only part of their name, or being a form, makes clutter
 
     def label(self) -> bool | None:
         """True for text, False for clutter, None if too short to tell."""
@@ -101,6 +105,7 @@ class _Open:
     in_text_area: bool
     in_clutter: bool
     silent: bool
+    named: tuple[int, ...] = ()
 
 
 class _Blocks(HTMLParser):
@@ -113,16 +118,30 @@ class _Blocks(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
         self._open = [_Open("", 0, False, False, False)]
-        self._areas = self._links = self._linked = 0
+        self._areas = self._links = self._linked = self._named = 0
+        self._with_heading: set[int] = set()
         self._parts: list[str] = []
 
     def end_block(self) -> None:
         text = _SPACE.sub(" ", "".join(self._parts)).strip()
         if text:
             top = self._open[-1]
-            self.blocks.append(Block(text, self._linked, top.area, top.in_text_area, top.in_clutter))
+            self.blocks.append(Block(text, self._linked, top.area, top.in_text_area, top.in_clutter, top.named))
         self._parts, self._linked = [], 0
 
+    def judge_names(self) -> None:
+        """Mark the blocks inside named elements as clutter, except inside those that hold most of the page."""
+        total, sizes = 0, dict.fromkeys(range(1, self._named + 1), 0)
+        for block in self.blocks:
+            if not block.in_clutter:
+                total += len(block.text)
+                for element in block.named:
+                    sizes[element] += len(block.text)
+        least = lambda element: MOST_TEXT if element in self._with_heading else ALL_TEXT
+        clutter = {element for element, size in sizes.items() if size < least(element) * total}
+        for block in self.blocks:
+            block.in_clutter |= not clutter.isdisjoint(block.named)
+
     def end_implied(self, tag: str) -> None:
         """Close what the start tag ``tag`` ends without an end tag."""
         if self._open[-1].tag == "head" and tag not in IN_HEAD:
@@ -136,6 +155,9 @@ class _Blocks(HTMLParser):
                 if self._open[i].tag in ended:
                     first = i
             del self._open[first:]
+        if tag in BLOCKS and tag != "div":
+            first = next((i for i, element in enumerate(self._open) if element.tag == "button"), len(self._open))
+            del self._open[first:]
         if self._open[-1].tag == "p" and tag in BLOCKS and tag not in IN_PARAGRAPH:
             self._open.pop()
 
@@ -151,13 +173,21 @@ class _Blocks(HTMLParser):
             return
         top = self._open[-1]
         named = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role")).lower()
+        if tag in ("h1", "main"):
+            self._with_heading.update(top.named)
         in_text = top.in_text_area or tag in TEXT_AREAS
-        clutter = tag in CLUTTER or (tag == "header" and not in_text)
-        clutter = clutter or (tag not in ("html", "body", *TEXT_AREAS) and bool(named and CLUTTER_NAMES.search(named)))
-        new_area = clutter or tag in TEXT_AREAS
+        clutter = tag in CLUTTER - {"form"} or (tag == "header" and not in_text)
+        if tag not in ("html", "body", *TEXT_AREAS):
+            names = set(CLUTTER_NAMES.findall(named)) - ({"header"} if top.in_text_area else set())
+            clutter = clutter or not names.isdisjoint(named.split())
+        else:
+            names = set()
+        by_name = not clutter and (tag == "form" or bool(names))  # part of a name, as in "no-sidebar"
+        self._named += by_name
+        new_area = clutter or by_name or tag in TEXT_AREAS
         self._areas += new_area
         self._open.append(_Open(tag, self._areas if new_area else top.area, in_text, top.in_clutter or clutter,
-                                top.silent or tag in SILENT))
+                                top.silent or tag in SILENT, (*top.named, self._named) if by_name else top.named))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
@@ -184,6 +214,7 @@ def page_blocks(html: str) -> list[Block]:
     parser.feed(html)
     parser.close()
     parser.end_block()
+    parser.judge_names()
     return parser.blocks
 
 
@@ -217,7 +248,11 @@ def main_text(html: str) -> str:
 
 
 def extract_text(pages: DataFrame, html_column: str = "html") -> DataFrame:
-    """``pages`` with the HTML replaced by ``text``, its main text; empty for NULL, empty and text-free pages."""
+    """``pages`` with the HTML replaced by ``text``, its main text; empty for NULL, empty and text-free pages.
+
+    A column ``text`` that the pages have already is replaced.
+    """
+    pages = pages.drop("text") if html_column != "text" else pages
     at = pages.columns.index(html_column)
     schema = T.StructType([f for f in pages.schema if f.name != html_column] + [T.StructField("text", T.StringType())])
 

@@ -12,8 +12,10 @@ Candidates whose one-bit sketches are far apart are dropped, and the others
 are verified on their whole texts.  Not all pairs of a band are compared:
 first every member is compared with one document of the band, in large bands
 with several in turn, and then only members that are still in different groups
-with one another.  What is skipped joins documents that are already in one
-group, so the groups are those of all candidate pairs.
+with one another.  Large bands do that in blocks: a block gets each text once and
+returns the links that join groups, so neither what is moved nor what comes back
+follows the number of pairs.  What is skipped joins documents that are already
+in one group, so the groups are those of all candidate pairs.
 """
 
 from __future__ import annotations
@@ -37,6 +39,8 @@ MOST_UNEQUAL_BITS = 45
 #: Beyond so many pairs a member, bands are joined by further stars before the rest is compared pair by pair.
 MOST_PAIRS_PER_MEMBER = 4
 _WORDS = REGISTERS // 64
+#: Members from which a band is compared in blocks, and members of a block's side.
+LARGE_BAND, BLOCK = 12, 512
 
 
 def prob_minhash(owner: np.ndarray, keys: np.ndarray, times: np.ndarray, texts: int) -> np.ndarray:
@@ -166,6 +170,65 @@ def _weighted_score(sides, starts, shared: slice, at_a: np.ndarray, at_b: np.nda
     return probability_jaccard(np.concatenate([a, np.zeros(len(only_b))]), np.concatenate([other, only_b]))
 
 
+def _block_links(width: int, threshold: float) -> Callable[[pa.Table], pa.Table]:
+    """Links between the two sides of a block, none between documents already joined by others."""
+
+    def compare(block: pa.Table) -> pa.Table:
+        left, right = (np.flatnonzero(block[side].to_numpy()) for side in ("left", "right"))
+        ids = block["id"].combine_chunks()
+        group = block["component"].to_numpy().copy()
+        bits = np.stack([block[f"bits{i}"].to_numpy() for i in range(_WORDS)], axis=1)
+        bands = np.stack(block["bands"].to_numpy())
+        here = (bands == block["band"].to_numpy()[:, None]).argmax(axis=1)
+        texts = block["text"].combine_chunks()
+        parts = [(start, *shingles(texts.slice(start, stop - start), width)) for start, stop in slices(texts)]
+        owner, keys, times = (np.concatenate(x) for x in ([o + start for start, o, _, _ in parts], [p[2] for p in parts], [p[3] for p in parts]))
+        _, keys = np.unique(keys, return_inverse=True)
+        sizes, starts = np.bincount(owner, minlength=len(ids)), np.searchsorted(owner, np.arange(len(ids) + 1))
+        plain = np.bincount(owner[times > 1], minlength=len(ids)) == 0
+        weight, links = np.zeros(len(keys) + 1), []
+        for a in left:
+            b = right[group[right] != group[a]]
+            b = b[np.bitwise_count(bits[b] ^ bits[a]).sum(axis=1) <= MOST_UNEQUAL_BITS]
+            b = b[(bands[b] == bands[a]).argmax(axis=1) == here[a]]  # in the first band they share
+            own = slice(starts[a], starts[a + 1])
+            weight[keys[own]] = 1.0 + np.log(times[own])
+            for other in b:
+                if group[other] == group[a]:
+                    continue
+                theirs = slice(starts[other], starts[other + 1])
+                shared = weight[keys[theirs]]
+                both = np.count_nonzero(shared)
+                if plain[a] and plain[other]:
+                    score = both / max(sizes[a] + sizes[other] - both, 1)
+                else:
+                    only_a = np.ones(sizes[a], bool)
+                    only_a[np.searchsorted(keys[own], keys[theirs][shared > 0])] = False
+                    rest = weight[keys[own]][only_a]
+                    score = probability_jaccard(np.concatenate([shared, rest]), np.concatenate([1.0 + np.log(times[theirs]), np.zeros(len(rest))]))
+                if score >= threshold:
+                    links.append((a, other))
+                    group[group == group[other]] = group[a]
+            weight[keys[own]] = 0
+        rows = np.array(links, np.int64).reshape(-1, 2)
+        return pa.table([ids.take(pa.array(rows[:, 0])), ids.take(pa.array(rows[:, 1]))], names=["src", "dst"])
+
+    return compare
+
+
+def _links_in_blocks(members: DataFrame, sketches: DataFrame, texts: DataFrame, width: int, threshold: float) -> DataFrame:
+    """Links between members of the same band but different groups, large bands dealt to pairs of parts."""
+    sizes = members.groupBy("band").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("parts"))
+    dealt = members.join(sizes, "band").withColumn("part", F.pmod(F.xxhash64("doc.id"), F.col("parts")).cast("int"))
+    other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    placed = dealt.select("band", "doc.*", F.xxhash64("component").alias("component"), "part", other.alias("other")).select(
+        "*", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j")).withColumns(
+        {"left": F.col("part") == F.col("i"), "right": F.col("part") == F.col("j")})
+    full = placed.join(sketches.select("id", "bands"), "id").join(texts, "id").drop("part", "other", "parts")
+    schema = T.StructType([T.StructField(c, members.schema["component"].dataType) for c in ("src", "dst")])
+    return reliable_checkpoint(full.groupBy("band", "i", "j").applyInArrow(_block_links(width, threshold), schema), "similar_pairs")
+
+
 def _close(left: str, right: str) -> Column:
     unequal = sum(F.bit_count(F.col(f"{left}.bits{i}").bitwiseXOR(F.col(f"{right}.bits{i}"))) for i in range(_WORDS))
     return unequal <= MOST_UNEQUAL_BITS
@@ -232,14 +295,14 @@ def near_duplicate_groups(
     sketches = reliable_checkpoint(texts.mapInArrow(_sketches(width), schema), "sketches")
     bits = [f"bits{i}" for i in range(_WORDS)]
 
-    copies = sketches.groupBy("content").agg(F.min("id").alias("first_id"))
-    firsts = sketches.join(copies, (F.col("id") == F.col("first_id")) & (sketches["content"] == copies["content"]))
-    banded = firsts.select("id", F.explode("bands").alias("band"))
+    first = F.min(F.struct("id", *bits, "bands")).alias("first")
+    firsts = reliable_checkpoint(sketches.groupBy("content").agg(first), "distinct_contents")
+    copies, firsts = firsts.select("content", F.col("first.id").alias("first_id")), firsts.select("first.*")
+    banded = firsts.select(F.struct("id", *bits).alias("doc"), F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
-    bits = sketches.select(F.col("id").alias("_id"), F.struct("id", *(f"bits{i}" for i in range(_WORDS))).alias("doc"))
-    members = reliable_checkpoint(
-        banded.join(shared, "band").join(bits, F.col("id") == F.col("_id")).select("band", "doc"), "band_members"
-    )
+    members = reliable_checkpoint(banded.join(shared, "band").select("band", "doc"), "band_members")
+    # From here on only texts that share a band with others are moved.
+    texts = reliable_checkpoint(texts.join(members.select("doc.id").distinct(), "id", "left_semi"), "candidate_texts")
 
     links = _links(_star(members.withColumn("component", F.col("doc.id")), 0), texts, width, threshold)
     apart = _grouped(members, links)
@@ -248,14 +311,18 @@ def near_duplicate_groups(
         links = links.unionByName(_links(_star(apart, turn), texts, width, threshold))
         apart = _grouped(members, links)
         turn, before, left = turn + 1, left, _pairs_across(apart)
-    others = apart.select("band", F.col("doc").alias("other"), F.col("component").alias("other_component"))
+    sizes = apart.groupBy("band").agg(F.count(F.lit(1)).alias("n"))
+    small = apart.join(sizes.where(F.col("n") < LARGE_BAND), "band").drop("n")
+    others = small.select("band", F.col("doc").alias("other"), F.col("component").alias("other_component"))
     across = (
-        apart.join(others, "band")
+        small.join(others, "band")
         .where((F.col("component") < F.col("other_component")) & _close("doc", "other"))
         .select(F.least("doc.id", "other.id").alias("src"), F.greatest("doc.id", "other.id").alias("dst"))
         .distinct()
     )
-    groups = connected_components(links.unionByName(_links(across, texts, width, threshold)))
+    links = links.unionByName(_links(across, texts, width, threshold))
+    large = apart.join(sizes.where(F.col("n") >= LARGE_BAND), "band").drop("n")
+    groups = connected_components(links.unionByName(_links_in_blocks(large, firsts, texts, width, threshold)))
 
     return (
         sketches.select("id", "content")
@@ -269,15 +336,15 @@ def near_duplicate_groups(
 def keep_one_per_group(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``docs`` with one document of each near-duplicate group, the one of smallest id.
 
-    Rows without an id stay as they are.  Of rows that repeat an id, one
-    stays.
+    Rows without an id stay as they are.  Rows that share an id but not the
+    text are documents of their own; of rows that repeat both, one stays.
     """
-    groups = reliable_checkpoint(near_duplicate_groups(docs, id_column, text_column), "duplicate_groups")
-    extra = groups.where(F.col(id_column) != F.col("group_id")).select(id_column)
-    kept = docs.join(extra, id_column, "left_anti").select(docs.columns)
-    named = docs.where(F.col(id_column).isNotNull())
-    if named.count() > groups.count():
-        kept = kept.where(F.col(id_column).isNotNull()).dropDuplicates([id_column]).unionByName(
-            kept.where(F.col(id_column).isNull())
-        )
-    return kept
+    identity = F.when(F.col(id_column).isNotNull(), F.struct(id_column, F.xxhash64(text_column)))
+    named = docs.withColumn("_identity", identity)
+    groups = near_duplicate_groups(named.select("_identity", text_column), "_identity", text_column)
+    extra = groups.where(F.col("_identity") != F.col("group_id")).select("_identity")
+    kept = named.join(reliable_checkpoint(extra, "duplicates"), "_identity", "left_anti")
+    repeated = kept.where("_identity IS NOT NULL").groupBy("_identity").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("_identity")
+    repeated = reliable_checkpoint(repeated, "repeated_rows")
+    once = kept.join(repeated, "_identity", "left_semi").dropDuplicates(["_identity"])
+    return kept.join(repeated, "_identity", "left_anti").select(docs.columns).unionByName(once.select(docs.columns))

@@ -25,7 +25,8 @@ from pyspark.sql import types as T
 from cellarlake.llm.words import hash_words, slices, utf8_bytes
 
 PASSAGE_WORDS = 64
-#: Most labelled documents a model is fitted on, and most passages of each, evenly spaced; scoring has no such bounds.
+#: Most labelled documents a model is fitted on, and into how many parts of neighbouring passages, averaged, each is
+#: condensed at most; scoring has no such bounds.
 TRAINING_DOCUMENTS, TRAINING_PASSAGES = 6000, 200
 HIDDEN, GATES, EPOCHS, BATCH, RATE, DECAY = 24, 12, 30, 64, 0.01, 1e-4
 
@@ -65,6 +66,12 @@ def passage_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.column_stack([np.sqrt(shares), *more]), per_text
 
 
+def _condensed(passages: np.ndarray, most: int = TRAINING_PASSAGES) -> np.ndarray:
+    """The passages of a document, neighbours averaged so that ``most`` are left and all of the text counts."""
+    edges = np.linspace(0, len(passages), min(len(passages), most) + 1).astype(int)
+    return np.add.reduceat(passages, edges[:-1]) / np.diff(edges)[:, None]
+
+
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
@@ -156,8 +163,7 @@ def train_quality_model(
                 rows = batch.slice(first, stop - first)
                 features, per_text = passage_features(rows.column(1))
                 ends = np.cumsum(per_text)
-                bags = [features[np.unique(np.linspace(end - n, end - 1, min(n, TRAINING_PASSAGES)).astype(int))]
-                        .astype(np.float32).tobytes() for end, n in zip(ends, per_text)]
+                bags = [_condensed(features[end - n : end]).astype(np.float32).tobytes() for end, n in zip(ends, per_text)]
                 yield pa.RecordBatch.from_arrays([rows.column(0), rows.column(2), pa.array(bags, pa.binary())],
                                                  names=["_id", "label", "bag"])
 
@@ -168,7 +174,11 @@ def train_quality_model(
 
 
 def score_documents(docs: DataFrame, model: QualityModel, text_column: str = "text", score: str = "score") -> DataFrame:
-    """``docs`` with the column ``score``, from 0 (bad) to 1 (good), for every row; NULL texts count as empty."""
+    """``docs`` with the column ``score``, from 0 (bad) to 1 (good), for every row; NULL texts count as empty.
+
+    A column that has this name already is replaced.
+    """
+    docs = docs.drop(score)
     at = docs.columns.index(text_column)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -40,14 +40,25 @@ _CUT[_SPACE, _SPACE] = _CUT[_DIGIT, _SPACE] = False
 _CUT[_LETTER, [_SIGN, _QUOTE]] = _CUT[_SIGN, _LETTER] = True
 
 
-def _cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Positions at which texts end or can be cut without changing their ids, from 0 to the end."""
+def _cuts(data: np.ndarray, offsets: np.ndarray, whole: list[bytes]) -> np.ndarray:
+    """Positions at which texts end or can be cut without changing their ids, from 0 to the end.
+
+    The strings ``whole`` are tokens of their own wherever they stand and are never cut.
+    """
     kinds = _CLASS[data]
     lead = np.flatnonzero((data[:-1] >= 0xC3) & (data[:-1] <= 0xC5))
     lead = lead[(data[lead] != 0xC3) | ((data[lead + 1] != 0x97) & (data[lead + 1] != 0xB7))]
+    lead = lead[(data[lead] != 0xC4) | (data[lead + 1] != 0xB0)]  # a capital I with a dot, whose lower case is two characters
     kinds[lead] = kinds[lead + 1] = _LETTER
     cut = np.ones(len(data) + 1, bool)
     cut[1:-1] = _CUT.ravel()[kinds[:-1] * np.uint8(6) + kinds[1:]]
+    text = data.tobytes() if whole else b""
+    for token in whole:
+        at = text.find(token)
+        while at >= 0:
+            cut[at + 1 : at + len(token)] = False
+            cut[[at, at + len(token)]] = True
+            at = text.find(token, at + len(token))
     cut[offsets] = True
     return np.flatnonzero(cut)
 
@@ -60,7 +71,7 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        self._special = [t.content.encode() for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._forget()
 
     def _forget(self) -> None:
@@ -91,7 +102,7 @@ class WordTokenizer:
     def _words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The table row of every word, and where each text's words start."""
         data, offsets = utf8_bytes(texts)
-        cuts = _cuts(data, offsets)
+        cuts = _cuts(data, offsets, self._special)
         words = pa.LargeStringArray.from_buffers(
             len(cuts) - 1, pa.py_buffer(cuts.astype(np.int64)), pa.py_buffer(_LOWER[data])
         ).dictionary_encode()

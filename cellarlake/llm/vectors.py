@@ -142,7 +142,7 @@ def compare_block(queries: pd.DataFrame, members: pd.DataFrame, index: VectorInd
     return pd.DataFrame({"id": names[found], "links": links[found], "peer": names[parent[found]]})
 
 
-def _usable(vectors: DataFrame, dimension: int, dtype: str) -> DataFrame:
+def _usable(vectors: DataFrame, dtype: str) -> DataFrame:
     """``id`` and the vector's bytes, NULL for vectors that cannot be compared."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,7 +150,7 @@ def _usable(vectors: DataFrame, dimension: int, dtype: str) -> DataFrame:
             packed = []
             for vector in batch.column(1):
                 values = None
-                if vector.is_valid and len(vector) == dimension and not vector.values.null_count:
+                if vector.is_valid and len(vector) and not vector.values.null_count:
                     values = vector.values.to_numpy(zero_copy_only=False).astype(dtype)
                     norm = np.linalg.norm(values.astype(float))
                     values = values if np.isfinite(norm) and norm > 0 else None
@@ -169,27 +169,25 @@ def link_vectors(
     ``n_links`` counts the other vectors at a cosine of ``threshold`` or more,
     ``component_id`` is the smallest id reachable by links, and ``kept`` marks
     the vectors that are their component's smallest.  Vectors that are NULL,
-    zero, of another dimension than most or that hold NULL or non-finite
-    numbers link with nothing.  Rows without an id are left out.
+    zero or that hold NULL or non-finite numbers link with nothing, and others
+    only with vectors of their own length.  Rows without an id are left out.
     """
     given = embeddings.select(F.col(id_column).alias("id"), F.col(vector_column).alias("v")).where("id IS NOT NULL")
-    sizes = given.where(F.size("v") > 0).groupBy(F.size("v").alias("d")).count().orderBy(F.desc("count"), "d").first()
-    dimension = sizes["d"] if sizes else 1
     dtype = "<f4" if isinstance(given.schema["v"].dataType.elementType, T.FloatType) else "<f8"
-    vectors = reliable_checkpoint(_usable(given, dimension, dtype), "vectors")
+    vectors = reliable_checkpoint(_usable(given, dtype), "vectors")
     distinct = reliable_checkpoint(
         vectors.where("vector IS NOT NULL").groupBy("vector")
         .agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")),
         "distinct_vectors",
     )
-    rows = distinct.count()
     links = distinct.select("id", F.lit(0).cast("bigint").alias("links"), F.col("id").alias("peer")).limit(0)
-    if rows:
-        sample = distinct.orderBy(F.xxhash64("vector"), "id").limit(SAMPLE).select("vector").collect()
-        index = VectorIndex.fit(
-            np.frombuffer(b"".join(bytes(r[0]) for r in sample), dtype).reshape(-1, dimension).astype(float), rows, threshold
-        )
-        links = reliable_checkpoint(_compared(distinct, index, threshold, dtype), "vector_links")
+    # Vectors of different lengths, say of two models, are indexed and compared apart.
+    for size, rows in sorted(distinct.groupBy(F.octet_length("vector")).count().collect()):
+        alike = distinct.where(F.octet_length("vector") == size)
+        sample = alike.orderBy(F.xxhash64("vector"), "id").limit(SAMPLE).select("vector").collect()
+        fitted = np.frombuffer(b"".join(bytes(r[0]) for r in sample), dtype).reshape(len(sample), -1).astype(float)
+        index = VectorIndex.fit(fitted, rows, threshold)
+        links = links.unionByName(reliable_checkpoint(_compared(alike, index, threshold, dtype), "vector_links"))
     groups = connected_components(links.select(F.col("id").alias("src"), F.col("peer").alias("dst")))
     counts = links.groupBy("id").agg(F.sum("links").alias("links"))
     firsts = (

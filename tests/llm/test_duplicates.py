@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cellarlake.llm import minhash
 from cellarlake.llm import spot_signatures as spots
 from cellarlake.llm.minhash import keep_one_per_group, near_duplicate_groups, probability_jaccard
 from cellarlake.llm.vectors import link_vectors
@@ -40,7 +41,10 @@ def texts() -> dict[int, str | None]:
     return found | {200: None, 201: "", 202: "one two", 203: "One, two!", 204: "!!", 205: repeated, 206: repeated}
 
 
-def test_groups_are_those_of_all_pairs(spark, texts):
+@pytest.mark.parametrize("large_band", [2, 12])
+def test_groups_are_those_of_all_pairs(spark, texts, monkeypatch, large_band):
+    monkeypatch.setattr(minhash, "LARGE_BAND", large_band)
+    monkeypatch.setattr(minhash, "BLOCK", 3)
     expected = {i: i for i in texts}
     changed = True
     while changed:
@@ -54,6 +58,8 @@ def test_groups_are_those_of_all_pairs(spark, texts):
     docs = spark.createDataFrame([(i, t, None, None, None) for i, t in texts.items()], DOCS)
     got = {r.doc_id: r.group_id for r in near_duplicate_groups(docs).collect()}
     assert got == expected
+    if large_band == 2:
+        assert {r.doc_id for r in keep_one_per_group(docs).collect()} == {i for i, first in expected.items() if i == first}
 
 
 def test_one_document_of_each_group_stays(spark):
@@ -63,6 +69,8 @@ def test_one_document_of_each_group_stays(spark):
     kept = keep_one_per_group(docs)
     assert kept.columns == docs.columns
     assert sorted(str(r.doc_id) for r in kept.collect()) == ["1", "3", "None"]
+    different = spark.createDataFrame([(5, text, 0), (5, "something else", 0), (4, text, 0)], docs.schema)
+    assert sorted((r.doc_id, r.text) for r in keep_one_per_group(different).collect()) == [(4, text), (5, "something else")]
     assert keep_one_per_group(docs.limit(0)).count() == 0
 
 
@@ -90,6 +98,9 @@ def test_vector_links_match_brute_force(spark):
     missing = [i for i in expected if got[i] != expected[i]]
     assert len(missing) <= 0.02 * len(rows)
     assert all(got[i] == (0, i, True) for i, _ in odd)
+    short = [(i, v) for i, v in enumerate([[1.0, 0.0], [2.0, 0.1], [0.0, 1.0]], 1000)]
+    mixed = link_vectors(spark.createDataFrame(rows[:20] + short, "vec_id bigint, embedding array<float>")).where("vec_id >= 1000")
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in mixed.collect()) == [(1000, 1, 1000), (1001, 1, 1000), (1002, 0, 1002)]
     assert link_vectors(spark.createDataFrame([], "vec_id bigint, embedding array<float>")).count() == 0
 
 

@@ -37,6 +37,15 @@ def test_ids_equal_those_of_whole_texts(vocabulary):
     assert tokenizer.counts(pa.array(TEXTS)).tolist() == [len(x) for x in _ids(vocabulary)]
 
 
+def test_random_texts_keep_their_ids(vocabulary):
+    draw = np.random.default_rng(4)
+    parts = ["İ", "i̇", "I", "<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>", "<|", "|>", "!", " ", "a", "é", "ß", "9", "'s", "\n", "漢", "<", "."]
+    texts = ["".join(draw.choice(parts, draw.integers(1, 12))) for _ in range(5000)]
+    ids, starts = WordTokenizer(vocabulary).encode(pa.array(texts))
+    whole = Tokenizer.from_file(vocabulary).encode_batch(texts, add_special_tokens=False)
+    assert [(t, ids[a:b].tolist()) for t, a, b in zip(texts, starts, starts[1:])] == [(t, w.ids) for t, w in zip(texts, whole)]
+
+
 def test_plan_places_every_piece_once():
     counts = np.random.default_rng(1).integers(0, 30, 257)
     counts[0] = 0

@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 
 from cellarlake.llm.words import mix, shingles, slices, utf8_bytes
 from cellarlake.operators.graph import connected_components
-from cellarlake.session import reliable_checkpoint
+from cellarlake.session import reliable_checkpoint, temporary_copy
 
 REGISTERS = 256
 BAND_ROWS = 8
@@ -179,7 +179,6 @@ def _block_links(width: int, threshold: float) -> Callable[[pa.Table], pa.Table]
         group = block["component"].to_numpy().copy()
         bits = np.stack([block[f"bits{i}"].to_numpy() for i in range(_WORDS)], axis=1)
         bands = np.stack(block["bands"].to_numpy())
-        here = (bands == block["band"].to_numpy()[:, None]).argmax(axis=1)
         texts = block["text"].combine_chunks()
         parts = [(start, *shingles(texts.slice(start, stop - start), width)) for start, stop in slices(texts)]
         owner, keys, times = (np.concatenate(x) for x in ([o + start for start, o, _, _ in parts], [p[2] for p in parts], [p[3] for p in parts]))
@@ -190,7 +189,7 @@ def _block_links(width: int, threshold: float) -> Callable[[pa.Table], pa.Table]
         for a in left:
             b = right[group[right] != group[a]]
             b = b[np.bitwise_count(bits[b] ^ bits[a]).sum(axis=1) <= MOST_UNEQUAL_BITS]
-            b = b[(bands[b] == bands[a]).argmax(axis=1) == here[a]]  # in the first band they share
+            b = b[(bands[b] == bands[a]).any(axis=1)]
             own = slice(starts[a], starts[a + 1])
             weight[keys[own]] = 1.0 + np.log(times[own])
             for other in b:
@@ -217,16 +216,22 @@ def _block_links(width: int, threshold: float) -> Callable[[pa.Table], pa.Table]
 
 
 def _links_in_blocks(members: DataFrame, sketches: DataFrame, texts: DataFrame, width: int, threshold: float) -> DataFrame:
-    """Links between members of the same band but different groups, large bands dealt to pairs of parts."""
-    sizes = members.groupBy("band").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("parts"))
-    dealt = members.join(sizes, "band").withColumn("part", F.pmod(F.xxhash64("doc.id"), F.col("parts")).cast("int"))
-    other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    placed = dealt.select("band", "doc.*", F.xxhash64("component").alias("component"), "part", other.alias("other")).select(
-        "*", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j")).withColumns(
-        {"left": F.col("part") == F.col("i"), "right": F.col("part") == F.col("j")})
-    full = placed.join(sketches.select("id", "bands"), "id").join(texts, "id").drop("part", "other", "parts")
-    schema = T.StructType([T.StructField(c, members.schema["component"].dataType) for c in ("src", "dst")])
-    return reliable_checkpoint(full.groupBy("band", "i", "j").applyInArrow(_block_links(width, threshold), schema), "similar_pairs")
+    """Links between documents that share a band but not a group.
+
+    Near copies share many bands, so the bands that have the same smallest member are taken together; their
+    members are dealt to pairs of parts.
+    """
+    firsts = members.groupBy("band").agg(F.min("doc.id").alias("first"))
+    near = members.join(firsts, "band").groupBy("first", "doc.id").agg(F.min(F.xxhash64("component")).alias("component"))
+    near = reliable_checkpoint(near, "near_members")
+    sizes = near.groupBy("first").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("parts"))
+    dealt = near.join(sizes, "first").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
+    placed = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
+        "first", "id", "component", "part", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"))
+    sides = {"left": F.col("part") == F.col("i"), "right": F.col("part") == F.col("j")}
+    full = placed.withColumns(sides).drop("part").join(sketches, "id").join(texts, "id")
+    schema = T.StructType([T.StructField(c, texts.schema["id"].dataType) for c in ("src", "dst")])
+    return reliable_checkpoint(full.groupBy("first", "i", "j").applyInArrow(_block_links(width, threshold), schema), "similar_pairs")
 
 
 def _close(left: str, right: str) -> Column:
@@ -274,6 +279,29 @@ def _links(pairs: DataFrame, texts: DataFrame, width: int, threshold: float) ->
     return reliable_checkpoint(with_texts.mapInArrow(_verified(width, threshold), schema), "similar_pairs")
 
 
+def _all_links(members: DataFrame, sketches: DataFrame, texts: DataFrame, width: int, threshold: float) -> DataFrame:
+    """Links that give the same groups as all similar pairs of documents that share a band."""
+    links = _links(_star(members.withColumn("component", F.col("doc.id")), 0), texts, width, threshold)
+    apart = _grouped(members, links)
+    turn, before, left = 1, float("inf"), _pairs_across(apart)
+    while left > MOST_PAIRS_PER_MEMBER * apart.count() and left < 0.8 * before:
+        links = links.unionByName(_links(_star(apart, turn), texts, width, threshold))
+        apart = _grouped(members, links)
+        turn, before, left = turn + 1, left, _pairs_across(apart)
+    sizes = apart.groupBy("band").agg(F.count(F.lit(1)).alias("n"))
+    small = apart.join(sizes.where(F.col("n") < LARGE_BAND), "band").drop("n")
+    others = small.select("band", F.col("doc").alias("other"), F.col("component").alias("other_component"))
+    across = (
+        small.join(others, "band")
+        .where((F.col("component") < F.col("other_component")) & _close("doc", "other"))
+        .select(F.least("doc.id", "other.id").alias("src"), F.greatest("doc.id", "other.id").alias("dst"))
+        .distinct()
+    )
+    links = links.unionByName(_links(across, texts, width, threshold))
+    large = apart.join(sizes.where(F.col("n") >= LARGE_BAND), "band").drop("n")
+    return links.unionByName(_links_in_blocks(large, sketches, texts, width, threshold))
+
+
 def near_duplicate_groups(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", width: int = 5, threshold: float = 0.8
 ) -> DataFrame:
@@ -301,28 +329,10 @@ def near_duplicate_groups(
     banded = firsts.select(F.struct("id", *bits).alias("doc"), F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
     members = reliable_checkpoint(banded.join(shared, "band").select("band", "doc"), "band_members")
-    # From here on only texts that share a band with others are moved.
-    texts = reliable_checkpoint(texts.join(members.select("doc.id").distinct(), "id", "left_semi"), "candidate_texts")
-
-    links = _links(_star(members.withColumn("component", F.col("doc.id")), 0), texts, width, threshold)
-    apart = _grouped(members, links)
-    turn, before, left = 1, float("inf"), _pairs_across(apart)
-    while left > MOST_PAIRS_PER_MEMBER * apart.count() and left < 0.8 * before:
-        links = links.unionByName(_links(_star(apart, turn), texts, width, threshold))
-        apart = _grouped(members, links)
-        turn, before, left = turn + 1, left, _pairs_across(apart)
-    sizes = apart.groupBy("band").agg(F.count(F.lit(1)).alias("n"))
-    small = apart.join(sizes.where(F.col("n") < LARGE_BAND), "band").drop("n")
-    others = small.select("band", F.col("doc").alias("other"), F.col("component").alias("other_component"))
-    across = (
-        small.join(others, "band")
-        .where((F.col("component") < F.col("other_component")) & _close("doc", "other"))
-        .select(F.least("doc.id", "other.id").alias("src"), F.greatest("doc.id", "other.id").alias("dst"))
-        .distinct()
-    )
-    links = links.unionByName(_links(across, texts, width, threshold))
-    large = apart.join(sizes.where(F.col("n") >= LARGE_BAND), "band").drop("n")
-    groups = connected_components(links.unionByName(_links_in_blocks(large, firsts, texts, width, threshold)))
+    # Only texts that share a band with others are moved from here on.
+    candidates = texts.join(members.select("doc.id").distinct(), "id", "left_semi")
+    with temporary_copy(candidates, "candidate_texts") as candidates:
+        groups = connected_components(_all_links(members, firsts, candidates, width, threshold))
 
     return (
         sketches.select("id", "content")

@@ -18,6 +18,7 @@ from cellarlake.plans import staging_reports as sr
 from cellarlake.plans import tasting_insights as ti
 from cellarlake.plans import warehouse_reports as wr
 from cellarlake.plans.audit import audit_constraints as audit_tables
+from cellarlake.plans.known_reviews import account_for_reviews
 from cellarlake.plans.landing_load import (
     load_landing_files,
     merge_latest_reviews,
@@ -431,3 +432,18 @@ def new_dimension_members(spark: SparkSession, source_dir: str) -> DataFrame:
     """Names that the lines would add to the prior warehouse, to be looked over before a merge."""
     ws = workspace(spark, source_dir)
     return find_new_members(ws.lines, {name: ws.table(f"prior_{name}") for name in DIMENSIONS})
+
+
+def known_reviews_by_file(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many of each file's reviews earlier files had brought; the folder's known reviews are kept for later loads."""
+    return account_for_reviews(spark, _lines(spark, source_dir), folder_database("wine_known_reviews", source_dir))
+
+
+def origin_breadth(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct wineries, varieties and tasters at every level of origin."""
+    return wr.origin_breadth(_wh(spark, source_dir))
+
+
+def value_box_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact quartiles and whiskers of points per dollar per country."""
+    return er.value_box_by_country(_clean(spark, source_dir))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cellarlake.functions.formatting import format_label, jitter_offset, value_ratio
 from cellarlake.operators.relational import keep_top_groups
+from cellarlake.operators.selection import spread_box_stats
 from cellarlake.operators.stats import (
     beyond_whiskers,
     box_stats,
@@ -248,3 +249,9 @@ def chart_tables(clean: DataFrame) -> dict[str, DataFrame]:
         "taster_price_ranges/box": taster_price_box(clean),
         "taster_price_ranges/outliers": taster_price_outliers(clean),
     }
+
+
+def value_box_by_country(clean: DataFrame) -> DataFrame:
+    """Box statistics of points per dollar per country; nearly every review has a ratio of its own."""
+    ratios = clean.where("price > 0").select("country", (F.col("points") / F.col("price")).alias("value"))
+    return spread_box_stats(ratios, "value", by=["country"]).select("country", *BOX_COLUMNS, "outlier_count")

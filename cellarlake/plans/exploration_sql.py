@@ -322,3 +322,17 @@ SELECT date_trunc('month', exported_at)::DATE AS export_month, count(*) AS revie
        quantile_cont(price, 0.75) + 1.5 * (quantile_cont(price, 0.75) - quantile_cont(price, 0.25)) AS month_fence
 FROM clean GROUP BY 1
 """
+
+VALUE_BOX_SQL = CLEAN_CTES.rstrip() + ", ratios AS (SELECT country, points / price AS price FROM clean WHERE price > 0)" + _box("ratios", "country") + """
+SELECT country, n, q1, median, q3, lower_whisker, upper_whisker, outlier_count FROM b
+"""
+
+KNOWN_REVIEWS_BY_FILE_SQL = f"""
+WITH coerced AS (SELECT {_COERCED}, file_id, received_at FROM (SELECT DISTINCT * FROM review_lines)),
+held AS (SELECT {", ".join(_CONTENT)}, file_id, count(*) AS lines FROM coerced GROUP BY ALL),
+files AS (SELECT file_id, row_number() OVER (ORDER BY min(received_at), file_id) AS nth FROM coerced GROUP BY file_id),
+ranked AS (SELECT file_id, lines, nth = min(nth) OVER (PARTITION BY {", ".join(_CONTENT)}) AS is_new FROM held JOIN files USING (file_id))
+SELECT file_id, CAST(sum(lines) AS BIGINT) AS line_count, count(*) FILTER (WHERE is_new) AS new_reviews,
+  count(*) FILTER (WHERE NOT is_new) AS known_reviews, CAST(sum(lines) - count(*) AS BIGINT) AS repeated_lines
+FROM ranked GROUP BY file_id
+"""

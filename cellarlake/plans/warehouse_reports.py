@@ -14,13 +14,16 @@ a window, because one winery may hold a large share of all rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellarlake.functions.formatting import format_money
 from cellarlake.functions.text import comparison_key
 from cellarlake.operators.cleaning import filter_equals, filter_like, filter_not_null
 from cellarlake.plans.warehouse import Warehouse, with_spellings
+from cellarlake.session import reliable_checkpoint
 from cellarlake.sources.lines import staging_lines
 
 
@@ -239,3 +242,32 @@ def warehouse_value_by_country(wh: Warehouse) -> DataFrame:
         F.sum("_n").cast("bigint").alias("review_count"), F.sum("_ratio_sum").alias("_s")
     )
     return per_country.select("country", "review_count", (F.col("_s") / F.col("review_count")).alias("mean_ratio"))
+
+
+def origin_breadth(wh: Warehouse) -> DataFrame:
+    """Fact rows and distinct wineries, varieties and tasters per region, province, country and overall.
+
+    Distinct members add up as bitmaps over their ids: the fact rows are read once for the regions, and every
+    higher level merges the bitmaps below it.  A taster's handles count as one.
+    """
+    handles = wh.tasters.select("taster_id", F.min("taster_id").over(Window.partitionBy("name")).alias("taster"))
+    facts = wh.reviews.where("region_id IS NOT NULL").join(handles, "taster_id", "left")
+    members = F.array(*[F.struct(F.lit(kind).alias("kind"), F.col(c).alias("id")) for kind, c in (
+        ("review", "review_id"), ("winery", "winery_id"), ("variety", "variety_id"), ("taster", "taster"))])
+    listed = facts.select("region_id", F.inline(members)).where("id IS NOT NULL")
+    bits = F.when(F.col("kind") != "review", F.bitmap_bit_position("id"))
+    bucket = F.when(F.col("kind") != "review", F.bitmap_bucket_number("id"))
+    regions = listed.select("region_id", "kind", bucket.alias("bucket"), bits.alias("bit")).groupBy("region_id", "kind", "bucket").agg(
+        F.count(F.lit(1)).alias("n"), F.bitmap_construct_agg("bit").alias("bits"))
+    placed = reliable_checkpoint(regions.join(geography_names(wh), "region_id"), "region_bitmaps")
+    levels, found = ("country", "province", "region"), []
+    for depth, level in enumerate(("all", *levels)):
+        keys = levels[:depth]
+        merged = placed.groupBy(*keys, "kind", "bucket").agg(F.sum("n").alias("n"), F.bitmap_or_agg("bits").alias("bits"))
+        distinct = [F.coalesce(F.sum(F.when(F.col("kind") == k, F.bitmap_count("bits"))), F.lit(0)).cast("bigint").alias(f"{k}_count")
+                    for k in ("winery", "variety", "taster")]
+        reviews = F.coalesce(F.sum(F.when(F.col("kind") == "review", F.col("n"))), F.lit(0)).cast("bigint").alias("review_count")
+        names = [F.col(c) if c in keys else F.lit(None).cast("string").alias(c) for c in levels]
+        found.append(merged.groupBy(*keys).agg(reviews, *distinct).select(F.lit(level).alias("level"), *names, "review_count",
+                                                                          "winery_count", "variety_count", "taster_count"))
+    return reduce(DataFrame.unionByName, found)

@@ -293,3 +293,14 @@ FROM fact JOIN geo USING (region_id)
 WHERE price > 0 AND points IS NOT NULL
 GROUP BY country
 """
+
+ORIGIN_BREADTH_SQL = WAREHOUSE_CTES + """
+, placed AS (
+  SELECT country, province, region, winery_id, variety_id, tasters.name AS taster
+  FROM fact JOIN geo USING (region_id) LEFT JOIN tasters USING (taster_id)
+)
+SELECT CASE grouping(country, province, region) WHEN 0 THEN 'region' WHEN 1 THEN 'province' WHEN 3 THEN 'country' ELSE 'all' END AS level,
+  country, province, region, count(*) AS review_count, count(DISTINCT winery_id) AS winery_count,
+  count(DISTINCT variety_id) AS variety_count, count(DISTINCT taster) AS taster_count
+FROM placed GROUP BY ROLLUP (country, province, region)
+"""

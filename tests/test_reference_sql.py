@@ -19,6 +19,9 @@ from .compare import assert_same_rows
 from .conftest import duck_for
 
 CASES = {
+    "known_reviews_by_file": xs.KNOWN_REVIEWS_BY_FILE_SQL,
+    "origin_breadth": ws.ORIGIN_BREADTH_SQL,
+    "value_box_by_country": xs.VALUE_BOX_SQL,
     "build_countries": ws.BUILD_COUNTRIES_SQL,
     "build_provinces": ws.BUILD_PROVINCES_SQL,
     "build_regions": ws.BUILD_REGIONS_SQL,

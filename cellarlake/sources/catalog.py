@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import uuid
 from concurrent.futures import ThreadPoolExecutor
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from cellarlake.schemas import WAREHOUSE_SCHEMAS
 from cellarlake.session import reliable_checkpoint
 
 _NAME = re.compile(r"\A[A-Za-z_][A-Za-z0-9_]*\Z")
+_OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 _REPORT = re.compile(r"\A[A-Za-z_][A-Za-z0-9_]*(/[A-Za-z_][A-Za-z0-9_]*)*\Z")
 
 
@@ -89,25 +90,47 @@ def replace_table(df: DataFrame, table: str) -> DataFrame:
     return spark.table(table)
 
 
-def merge_latest_into(incoming: DataFrame, table: str, latest) -> DataFrame:
+def overwrite_partitions(rows: DataFrame, table: str) -> None:
+    """Replace those partitions of ``table`` that ``rows`` has rows for, and no others."""
+    conf = rows.sparkSession.conf
+    mode = conf.get(_OVERWRITE_MODE)
+    conf.set(_OVERWRITE_MODE, "dynamic")
+    try:
+        rows.write.insertInto(table, overwrite=True)
+    finally:
+        conf.set(_OVERWRITE_MODE, mode)
+
+
+def merge_latest_into(
+    incoming: DataFrame, table: str, latest: Callable[[DataFrame], DataFrame], key: str = "id", slices: int = 32
+) -> DataFrame:
     """Merge ``incoming`` rows into a keyed table, keeping the latest version per key.
 
-    ``latest`` reduces a frame to one row per key.  The union of the table
-    and the new rows is reduced, materialised, and then replaces the table,
-    so the table is never read while it is being overwritten.  The
-    reduction is associative and idempotent, so merging the same rows again
-    or in other batches leaves the table unchanged.
+    ``latest`` reduces a frame to one row per ``key``.  The table is partitioned
+    by a hash of the key into ``slices``, which count when it is created; only
+    slices that ``incoming`` has keys for are read and replaced.  Their union with
+    the new rows is reduced and materialised first, so nothing is read while
+    it is being overwritten.  The reduction is associative and idempotent,
+    so merging the same rows again or in other batches leaves the table unchanged.
     """
     spark = incoming.sparkSession
     database, _ = table.split(".")
     reset_database(spark, database, replace=False)
-    merged_input = incoming
-    if spark.catalog.tableExists(table):
-        current = spark.table(table)
-        merged_input = current.unionByName(incoming.select(*current.columns))
-    merged = reliable_checkpoint(latest(merged_input), "keyed_merge")
-    merged.write.mode("overwrite").saveAsTable(table)
-    return spark.table(table)
+    exists = spark.catalog.tableExists(table)
+    if exists:
+        slices = int(spark.table(table).select(F.max("slices")).first()[0] or slices)
+    sliced = lambda df: df.withColumns({"slices": F.lit(slices), "slice": F.pmod(F.hash(key), F.lit(slices))})
+    if exists:
+        incoming = reliable_checkpoint(incoming, "merge_input")
+        touched = [r[0] for r in sliced(incoming).select("slice").distinct().collect()]
+        current = spark.table(table).where(F.col("slice").isin(touched)).drop("slices", "slice")
+        incoming = current.unionByName(incoming.select(*current.columns))
+    merged = reliable_checkpoint(sliced(latest(incoming)).repartition("slice"), "keyed_merge")
+    if exists:
+        overwrite_partitions(merged, table)
+    else:
+        merged.write.partitionBy("slice").saveAsTable(table)
+    return spark.table(table).drop("slices", "slice")
 
 
 def table_row_counts(spark: SparkSession, tables: Sequence[str], database: str) -> DataFrame:

@@ -10,6 +10,7 @@ from cellarlake.plans.loads import warehouse_full_load
 from cellarlake.plans.merge import merge_new_files, seed_warehouse
 from cellarlake.plans.merge_sql import MERGE_COUNTS_SQL
 from cellarlake.plans.staging_reports import latest_per_id
+from cellarlake.sources.catalog import merge_latest_into
 from cellarlake.workspace import workspace
 
 from .compare import assert_same_rows
@@ -70,8 +71,6 @@ def test_latest_per_id_is_idempotent_and_order_free(spark, data_root):
 
 
 def test_keyed_merge_rerun_and_batches(spark, data_root):
-    from cellarlake.sources.catalog import merge_latest_into
-
     lines = workspace(spark, f"{data_root}/odd").lines
     one_pass = sorted(tuple(r) for r in merge_latest_into(latest_per_id(lines), "test_keyed.one", latest_per_id).collect())
     rerun = sorted(tuple(r) for r in merge_latest_into(latest_per_id(lines), "test_keyed.one", latest_per_id).collect())
@@ -81,6 +80,16 @@ def test_keyed_merge_rerun_and_batches(spark, data_root):
     assert one_pass == rerun == sorted(tuple(r) for r in batched.collect())
 
 
+def test_keyed_merge_rewrites_only_touched_slices(spark):
+    newest = lambda rows: rows.groupBy("id").agg(F.max_by("note", "at").alias("note"), F.max("at").alias("at"))
+    files = lambda: {r[0] for r in spark.table("test_keyed.slices").select(F.input_file_name()).distinct().collect()}
+    merge_latest_into(spark.range(200).selectExpr("id", "'old' AS note", "1 AS at"), "test_keyed.slices", newest)
+    before = files()
+    merged = merge_latest_into(spark.createDataFrame([(7, "new", 2), (7, "older", 0)], "id bigint, note string, at int"), "test_keyed.slices", newest)
+    assert len(before - files()) == len(files() - before) == 1
+    assert merged.where("note = 'new'").count() == 1 and merged.count() == 200 and merged.columns == ["id", "note", "at"]
+
+
 def test_full_load_stages_and_deletes_lines(spark, data_root):
     source = f"{data_root}/odd"
     jobs.warehouse_full_load(spark, source)

@@ -356,5 +356,7 @@ def keep_one_per_group(docs: DataFrame, id_column: str = "doc_id", text_column:
     kept = named.join(reliable_checkpoint(extra, "duplicates"), "_identity", "left_anti")
     repeated = kept.where("_identity IS NOT NULL").groupBy("_identity").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("_identity")
     repeated = reliable_checkpoint(repeated, "repeated_rows")
+    if repeated.isEmpty():
+        return kept.select(docs.columns)
     once = kept.join(repeated, "_identity", "left_semi").dropDuplicates(["_identity"])
     return kept.join(repeated, "_identity", "left_anti").select(docs.columns).unionByName(once.select(docs.columns))

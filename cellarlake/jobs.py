@@ -29,6 +29,7 @@ from cellarlake.plans.load_history import load_history, merge_months, open_histo
 from cellarlake.plans.loads import warehouse_full_load as load_warehouse
 from cellarlake.plans.merge import DIMENSIONS, growth, merge_new_files, open_warehouse
 from cellarlake.plans.new_members import new_dimension_members as find_new_members
+from cellarlake.plans.version_history import extend_history
 from cellarlake.session import reliable_checkpoint, scratch_path
 from cellarlake.sources.catalog import replace_table, reset_database, save_tables, write_reports
 from cellarlake.sources.delimited import infer_column_types
@@ -447,3 +448,13 @@ def origin_breadth(spark: SparkSession, source_dir: str) -> DataFrame:
 def value_box_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exact quartiles and whiskers of points per dollar per country."""
     return er.value_box_by_country(_clean(spark, source_dir))
+
+
+def review_version_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All versions of each source review; the folder's history is kept and extended by later lines."""
+    return extend_history(_lines(spark, source_dir), f"{folder_database('wine_landing', source_dir)}.review_lines")
+
+
+def best_buys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The wines of each variety that none beats on score and price."""
+    return ti.best_buys(_lines(spark, source_dir))

@@ -336,3 +336,17 @@ SELECT file_id, CAST(sum(lines) AS BIGINT) AS line_count, count(*) FILTER (WHERE
   count(*) FILTER (WHERE NOT is_new) AS known_reviews, CAST(sum(lines) - count(*) AS BIGINT) AS repeated_lines
 FROM ranked GROUP BY file_id
 """
+
+BEST_BUYS_SQL = f"""
+WITH rated AS (
+  SELECT DISTINCT {_COERCED} FROM review_lines
+),
+offers AS (
+  SELECT coalesce(variety, 'N/A - Desconocido') AS variety, coalesce(title, 'N/A - Desconocido') AS title,
+    coalesce(winery, 'N/A - Desconocido') AS winery, points, price
+  FROM rated WHERE points IS NOT NULL AND price > 0
+)
+SELECT * FROM offers o WHERE NOT EXISTS (
+  SELECT 1 FROM offers b WHERE b.variety = o.variety AND b.points >= o.points AND b.price <= o.price
+    AND (b.points > o.points OR b.price < o.price))
+"""

@@ -125,3 +125,26 @@ pairs AS (
 SELECT min(name) OVER (PARTITION BY nk) AS taster, handle, first_seen, last_seen, line_count
 FROM pairs QUALIFY count(*) OVER (PARTITION BY nk) >= 2
 """
+
+_CONTENT = ("country", "description", "designation", "points", "price", "province", "region_1", "region_2", "taster_name",
+            "taster_twitter_handle", "title", "variety", "winery")
+_CHANGED = ", ".join(f"CASE WHEN {c} IS DISTINCT FROM lag({c}) OVER v THEN '{c}' END" for c in _CONTENT)
+
+REVIEW_VERSION_HISTORY_SQL = f"""
+WITH once AS (
+  SELECT DISTINCT id, received_at, file_id, line_no, {", ".join(_CONTENT)} FROM review_lines WHERE regexp_full_match(id, '[0-9]+')
+),
+marked AS (
+  SELECT *, row_number() OVER w = 1 OR {" OR ".join(f"{c} IS DISTINCT FROM lag({c}) OVER w" for c in _CONTENT)} AS starts
+  FROM once WINDOW w AS (PARTITION BY id ORDER BY received_at, file_id, line_no)
+),
+numbered AS (
+  SELECT *, CAST(sum(starts::INT) OVER (PARTITION BY id ORDER BY received_at, file_id, line_no) AS INTEGER) AS version FROM marked
+),
+versions AS (
+  SELECT id, version, min(received_at) AS valid_from, count(*) AS line_count, {", ".join(_CONTENT)} FROM numbered GROUP BY ALL
+)
+SELECT id, version, valid_from, lead(valid_from) OVER v AS valid_to, line_count,
+  CASE WHEN version > 1 THEN concat_ws(',', {_CHANGED}) END AS changed_fields, {", ".join(_CONTENT)}
+FROM versions WINDOW v AS (PARTITION BY id ORDER BY version)
+"""

@@ -7,6 +7,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cellarlake.operators.cleaning import fill_text_nulls
 from cellarlake.operators.graph import connected_components
 from cellarlake.plans.exploration import PRICE_CAP, coerced_rows, deduplicated_rows, fill_missing
 from cellarlake.schemas import CONTENT_FIELDS, MISSING_LABEL
@@ -173,3 +174,17 @@ def expected_price(lines: DataFrame, folds: int = FOLDS, shrinkage: float = SHRI
         estimate = estimate.join(effect, ["held", name], "left").withColumn(
             "estimate", F.col("estimate") + F.coalesce("effect", F.lit(0.0))).drop("effect")
     return estimate.select("title", "winery", "points", "price", F.exp("estimate").alias("expected_price"))
+
+
+def best_buys(lines: DataFrame) -> DataFrame:
+    """Reviews whose wine no other of its variety beats on score and price together.
+
+    A wine can only be the cheapest of its score, and cheaper than all that score higher.  There are few scores,
+    so this is settled on the lowest price per variety and score before any review is looked up.
+    """
+    read = deduplicated_rows(lines).where("points IS NOT NULL AND price > 0")
+    offers = reliable_checkpoint(fill_text_nulls(read, MISSING_LABEL).select("variety", "title", "winery", "points", "price"), "offers")
+    cheapest = offers.groupBy("variety", "points").agg(F.min("price").alias("price"))
+    higher = Window.partitionBy("variety").orderBy(F.desc("points")).rowsBetween(Window.unboundedPreceding, -1)
+    unbeaten = cheapest.withColumn("better", F.min("price").over(higher)).where("better IS NULL OR price < better").drop("better")
+    return offers.join(unbeaten, ["variety", "points", "price"], "left_semi")

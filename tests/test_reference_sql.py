@@ -19,6 +19,8 @@ from .compare import assert_same_rows
 from .conftest import duck_for
 
 CASES = {
+    "review_version_history": ss.REVIEW_VERSION_HISTORY_SQL,
+    "best_buys": xs.BEST_BUYS_SQL,
     "known_reviews_by_file": xs.KNOWN_REVIEWS_BY_FILE_SQL,
     "origin_breadth": ws.ORIGIN_BREADTH_SQL,
     "value_box_by_country": xs.VALUE_BOX_SQL,

@@ -458,3 +458,8 @@ def review_version_history(spark: SparkSession, source_dir: str) -> DataFrame:
 def best_buys(spark: SparkSession, source_dir: str) -> DataFrame:
     """The wines of each variety that none beats on score and price."""
     return ti.best_buys(_lines(spark, source_dir))
+
+
+def wine_vintage_trends(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How each wine's score and price moved from one reviewed vintage to the next."""
+    return ti.wine_vintage_trends(_lines(spark, source_dir))

@@ -188,3 +188,20 @@ def best_buys(lines: DataFrame) -> DataFrame:
     higher = Window.partitionBy("variety").orderBy(F.desc("points")).rowsBetween(Window.unboundedPreceding, -1)
     unbeaten = cheapest.withColumn("better", F.min("price").over(higher)).where("better IS NULL OR price < better").drop("better")
     return offers.join(unbeaten, ["variety", "points", "price"], "left_semi")
+
+
+WINE = ("country", "province", "region_1", "winery", "designation", "variety")
+
+
+def wine_vintage_trends(lines: DataFrame) -> DataFrame:
+    """Each wine's vintages with the mean score and price of its next older one.
+
+    Only numbers that were read count.  Reviews without a winery or without a
+    vintage in the title are left out, and so is each wine's oldest vintage.
+    """
+    read = deduplicated_rows(lines).where("winery IS NOT NULL").withColumn("vintage", title_vintage(F.col("title"), F.col("winery")))
+    vintages = fill_text_nulls(read.where("vintage IS NOT NULL").select(*WINE, "vintage", "points", "price"), MISSING_LABEL).groupBy(
+        *WINE, "vintage").agg(F.count(F.lit(1)).alias("review_count"), F.avg("points").alias("mean_points"), F.avg("price").alias("mean_price"))
+    older = Window.partitionBy(*WINE).orderBy("vintage")
+    previous = {"previous_vintage": "vintage", "previous_points": "mean_points", "previous_price": "mean_price"}
+    return vintages.select("*", *[F.lag(c).over(older).alias(name) for name, c in previous.items()]).where("previous_vintage IS NOT NULL")

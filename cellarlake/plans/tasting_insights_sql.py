@@ -1,6 +1,6 @@
 """Reference SQL for the tasting insights, in the DuckDB dialect."""
 
-from cellarlake.plans.exploration_sql import CLEAN_CTES
+from cellarlake.plans.exploration_sql import _COERCED, CLEAN_CTES
 
 VINTAGE_PROFILE_SQL = CLEAN_CTES + r""",
 rest AS (
@@ -32,3 +32,22 @@ ranked AS (
 )
 SELECT * FROM ranked WHERE position <= 10
 """
+
+_WINE = "country, province, region_1, winery, designation, variety"
+
+WINE_VINTAGE_TRENDS_SQL = f"WITH rated AS (SELECT DISTINCT {_COERCED} FROM review_lines)," + r"""
+rest AS (
+  SELECT *, CASE WHEN starts_with(lower(title), lower(trim(winery))) THEN substr(title, length(trim(winery)) + 1)
+                 ELSE title END AS behind
+  FROM rated WHERE winery IS NOT NULL
+),
+dated AS (
+  SELECT *, TRY_CAST(regexp_extract(behind, '(^|[^\p{L}\p{N}])((19|20)[0-9]{2})($|[^\p{L}\p{N}])', 2) AS INTEGER) AS vintage FROM rest
+),
+vintages AS (
+  SELECT """ + ", ".join(f"coalesce({c}, 'N/A - Desconocido') AS {c}" for c in _WINE.split(", ")) + """,
+    vintage, count(*) AS review_count, avg(points) AS mean_points, avg(price) AS mean_price
+  FROM dated WHERE vintage IS NOT NULL GROUP BY ALL
+)
+SELECT *, lag(vintage) OVER w AS previous_vintage, lag(mean_points) OVER w AS previous_points, lag(mean_price) OVER w AS previous_price
+FROM vintages """ + f"WINDOW w AS (PARTITION BY {_WINE} ORDER BY vintage) QUALIFY previous_vintage IS NOT NULL\n"

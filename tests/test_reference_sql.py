@@ -19,6 +19,7 @@ from .compare import assert_same_rows
 from .conftest import duck_for
 
 CASES = {
+    "wine_vintage_trends": ts.WINE_VINTAGE_TRENDS_SQL,
     "review_version_history": ss.REVIEW_VERSION_HISTORY_SQL,
     "best_buys": xs.BEST_BUYS_SQL,
     "known_reviews_by_file": xs.KNOWN_REVIEWS_BY_FILE_SQL,

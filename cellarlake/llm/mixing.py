@@ -63,10 +63,23 @@ def mix_sources(
     words.  Documents without words are used once and cost nothing.  Results
     depend on the rows and ``seed`` alone.
     """
+    mixed = _mixed(docs, weigh, share, most_passes, seed, id_column, text_column, source_column)
+    return mixed.select(F.col("id").alias(id_column), "size", "source_size", "target", "passes")
+
+
+def _shuffled(id_: Column, seed: int) -> Column:
+    return F.xxhash64(id_, F.lit(seed))
+
+
+def _mixed(
+    docs: DataFrame, weigh: Callable[[list[str | None]], list[float]], share: float, most_passes: int, seed: int,
+    id_column: str, text_column: str, source_column: str,
+) -> DataFrame:
+    """What :func:`mix_sources` returns, with each row's source and place in its queue."""
     sized = reliable_checkpoint(
         docs.select(F.col(id_column).alias("id"), F.col(source_column).alias("source"),
                     count_words(F.col(text_column)).alias("size"))
-        .withColumn("shuffled", F.xxhash64("id", F.lit(seed))),
+        .withColumn("shuffled", _shuffled(F.col("id"), seed)),
         "sized_documents",
     )
     totals = {row["source"]: row["size"] for row in sized.groupBy("source").agg(F.sum("size").alias("size")).collect()}
@@ -79,7 +92,7 @@ def mix_sources(
         plan, "_source string, rank int, source_size bigint, target double, before bigint"
     )
     queued = running_total(
-        sized.join(planned, F.col("source").eqNullSafe(F.col("_source"))).drop("source", "_source"),
+        sized.join(planned, F.col("source").eqNullSafe(F.col("_source"))).drop("_source"),
         [F.col(c) for c in ("rank", "shuffled", "id", "size")], "size", "delivered",
     )
     finish = lambda turn: (turn * F.col("source_size") + F.col("delivered") - F.col("before") - F.col("size") / 2) / F.col("target")
@@ -95,20 +108,36 @@ def mix_sources(
     )
     last = merged.where(F.col("spent") <= F.lit(budget)).agg(F.max("ticket").alias("last"))
     return queued.join(F.broadcast(last)).select(
-        F.col("id").alias(id_column), "size", "source_size", "target",
+        "id", "source", "shuffled", "size", "source_size", "target",
         F.size(F.filter("tickets", lambda t: t <= F.col("last"))).alias("passes"),
     )
 
 
-def repeat_documents(docs: DataFrame, id_column: str = "doc_id", **options) -> DataFrame:
-    """``docs`` as the mix uses them: each row as many times as :func:`mix_sources` says, unused rows gone."""
-    uses = (
-        mix_sources(docs, id_column=id_column, **options)
-        .groupBy(F.col(id_column).alias("_used_id")).agg(F.max("passes").alias("_passes")).where("_passes > 0")
-    )
-    columns = [F.col(f"d.`{c}`") for c in docs.columns]
+def repeat_documents(
+    docs: DataFrame,
+    weigh: Callable[[list[str | None]], list[float]] = rotating_weights,
+    share: float = 1.0,
+    most_passes: int = 3,
+    seed: int = 0,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    source_column: str = "source",
+) -> DataFrame:
+    """``docs`` as the mix uses them: each row as many times as :func:`mix_sources` says, unused rows gone.
+
+    A queue is served in order, so the mix takes all of a source for some
+    passes and the front of its queue once more.  The last document served
+    therefore tells how often any other is used, and texts stay where they are.
+    """
+    mixed = _mixed(docs, weigh, share, most_passes, seed, id_column, text_column, source_column)
+    served = F.max(F.struct("passes", F.struct("shuffled", "id", "size").alias("place"))).alias("_last")
+    ends = mixed.where("size > 0").groupBy(F.col("source").alias("_source")).agg(served)
+    size, id_ = count_words(F.col(f"d.`{text_column}`")), F.col(f"d.`{id_column}`")
+    place = F.struct(_shuffled(id_, seed).alias("shuffled"), id_.alias("id"), size.alias("size"))
+    passes = F.when(size == 0, 1).otherwise(F.col("_last.passes") - F.when(place <= F.col("_last.place"), 0).otherwise(1))
+    uses = F.when(passes > 0, F.sequence(F.lit(1), passes))
     return (
-        docs.alias("d").join(uses, F.col(f"d.`{id_column}`").eqNullSafe(F.col("_used_id")))
-        .select(*columns, F.explode(F.sequence(F.lit(1), "_passes")).alias("_use"))
+        docs.alias("d").join(F.broadcast(ends), F.col(f"d.`{source_column}`").eqNullSafe(F.col("_source")), "left")
+        .select(*[F.col(f"d.`{c}`") for c in docs.columns], F.explode(uses).alias("_use"))
         .drop("_use")
     )

@@ -101,5 +101,8 @@ def test_mix_meets_targets(spark):
         assert abs(r.taken - r.target) <= 8 and r.p <= 3
     assert sorted(mixed.collect(), key=str) == sorted(mix_sources(docs.repartition(5)).withColumn("taken", F.col("size") * F.col("passes")).collect(), key=str)
     repeated = repeat_documents(docs)
-    assert repeated.columns == docs.columns and repeated.count() == mixed.agg(F.sum("passes")).first()[0]
+    assert repeated.columns == docs.columns
+    uses = {r.doc_id: r.passes for r in mixed.collect() if r.passes}
+    assert {r.doc_id: r["count"] for r in repeated.groupBy("doc_id").count().collect()} == uses
+    assert repeat_documents(docs.limit(0)).count() == 0
     assert mix_sources(docs.limit(0)).count() == 0

@@ -28,6 +28,7 @@ from cellarlake.plans.landing_load import (
 from cellarlake.plans.load_history import load_history, merge_months, open_history
 from cellarlake.plans.loads import warehouse_full_load as load_warehouse
 from cellarlake.plans.merge import DIMENSIONS, growth, merge_new_files, open_warehouse
+from cellarlake.plans.monthly_reports import merge_report_months, open_reports
 from cellarlake.plans.new_members import new_dimension_members as find_new_members
 from cellarlake.plans.version_history import extend_history
 from cellarlake.session import reliable_checkpoint, scratch_path
@@ -355,6 +356,15 @@ def warehouse_load_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return load_history(spark, database)
 
 
+def warehouse_reports_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bring the folder's stored reports up to date with its files; every report as it stood after each month."""
+    database = folder_database("wine_monthly_reports", source_dir)
+    open_reports(spark, database)
+    merge_report_months(spark, _lines(spark, source_dir), database)
+    columns = ["report", "country", "variety", "taster", "winery", "title", "points", "price", "avg_price", "review_count", "variety_count"]
+    return spark.table(f"{database}.monthly_reports").select("load_month", *columns)
+
+
 def taster_identity_components(spark: SparkSession, source_dir: str) -> DataFrame:
     """Taster names grouped into identities through shared handles."""
     return sr.taster_identity_components(_lines(spark, source_dir))

@@ -140,6 +140,7 @@ class FactStream:
         """The foreachBatch step: grow the dimensions, then append the batch's fact rows."""
         lines = with_spellings(batch.where(id_is_valid()), *SPELLINGS.keys()).persist()
         try:
+            lines.count()  # Cached once, or the jobs below would wait for each other's tasks.
             named = lines.where(F.col("taster_s") != "")
             # Dimensions without a parent grow independently, so their jobs run
             # side by side; provinces and regions wait for their parents.

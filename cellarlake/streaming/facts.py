@@ -34,7 +34,7 @@ from cellarlake.functions.parsing import guarded_decimal, guarded_int
 from cellarlake.functions.text import comparison_key
 from cellarlake.plans.warehouse import SPELLINGS, with_spellings
 from cellarlake.sources.lines import id_is_valid
-from cellarlake.streaming.common import unique_arrivals
+from cellarlake.streaming.common import start_query, unique_arrivals
 
 
 @dataclass(frozen=True)
@@ -180,8 +180,7 @@ class FactStream:
     def start(self, lines: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
         """Start the continuous load over a stream of arriving lines."""
         writer = unique_arrivals(lines).writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)
-        writer = writer.trigger(availableNow=True) if available_now else writer
-        return writer.start()
+        return start_query(self.spark, writer, available_now)
 
     def named_facts(self) -> DataFrame:
         """Fact rows stated by names: one row per line and handle of its taster name."""

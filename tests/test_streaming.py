@@ -108,12 +108,14 @@ def test_lines_out_of_order_are_all_staged(spark):
     assert spark.read.parquet(f"{out}/s").count() == 150
 
 
-def test_backlog_of_small_files_is_one_batch(spark):
+def test_backlog_of_small_files_is_one_batch_with_state_on_disk(spark):
     lines = edge_lines(spark)
     folder, out = (tempfile.mkdtemp(prefix="cellarlake-stream-") for _ in range(2))
     lines.repartition(10, "line_no").write.mode("append").parquet(folder)
+    settings = dict(spark.conf.getAll)
     sl.start_country_counts(
         arriving_lines(spark, folder, lines.schema, bytes_per_batch=1 << 20), f"{out}/counts", f"{out}/ck"
     ).awaitTermination()
     assert len(glob.glob(f"{folder}/*.parquet")) > 1 and os.listdir(f"{out}/counts") == ["_batch=0"]
+    assert glob.glob(f"{out}/ck/state/**/*.changelog", recursive=True) and dict(spark.conf.getAll) == settings
     assert {r.country: r.line_count for r in sl.country_counts(spark, f"{out}/counts").collect()} == {"ARGENTINA": 5, "US": 3}

@@ -36,9 +36,8 @@ RULES = (
     Rule("net", "/fr/", "block"),
 )
 LEAST_SUPPORT, LEAST_CONFIDENCE = 0.005, 0.8
-#: URLs that a rule must hold for at least, however small the table, and how many items in a row a rule is drawn from.
-#: Mining lists every combination of frequent items, so a long URL is mined piece by piece; all of its items take part.
-LEAST_URLS, WINDOW = 5, 8
+#: URLs that a rule must hold for at least, however small the table.
+LEAST_URLS = 5
 
 
 def url_host(url: Column) -> Column:
@@ -75,35 +74,45 @@ def mine_rules(
 ) -> DataFrame:
     """Association rules ``tokens, verdict, confidence, support`` from ``urls`` (``tokens``, ``verdict`` or NULL).
 
-    Support is a share of the pieces mined, of which a URL of more than ``WINDOW`` items has several.
+    Support is a share of the URLs with tokens.  Mining lists every combination
+    of frequent tokens in a URL, so it gets only those tokens that a rule of
+    several can need: they are frequent with some verdict, but also occur
+    without it.  A token that always comes with one verdict is a rule by
+    itself, which no longer rule can outdo.
     """
     sets = urls.where(F.size("tokens") > 0).groupBy("tokens", "verdict").agg(F.count(F.lit(1)).alias("n"))
     sets = reliable_checkpoint(sets.withColumn("set", F.xxhash64("tokens", "verdict")), "token_sets")
     found = sets.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n")).first()["n"]
     least = max(LEAST_URLS, least_support * found)
+    with_verdict = sets.select(F.explode("tokens").alias("token"), "verdict", "n", "set").groupBy("token", "verdict").agg(
+        F.sum("n").alias("n"), F.expr("bit_xor(set)").alias("a"), F.expr("sum(CAST(set AS DECIMAL(38,0)))").alias("b"))
+    tokens = with_verdict.groupBy("token").agg(
+        F.max(F.when(F.col("verdict").isNotNull(), F.struct("n", "verdict"))).alias("most"),
+        F.sum("n").alias("n"), F.expr("bit_xor(a)").alias("a"), F.sum("b").alias("b")).where(F.col("most.n") >= least)
     # Tokens of the same URLs are one item, named after the smallest.
-    tokens = sets.select(F.explode("tokens").alias("token"), "n", "set").groupBy("token").agg(
-        F.sum("n").alias("n"), F.expr("bit_xor(set)").alias("a"), F.expr("sum(CAST(set AS DECIMAL(38,0)))").alias("b")).where(F.col("n") >= least)
-    items = reliable_checkpoint(tokens.groupBy("n", "a", "b").agg(F.array_sort(F.collect_set("token")).alias("tokens")).select(
-        F.col("tokens")[0].alias("item"), F.col("tokens").alias("stands_for")), "url_items")
+    items = reliable_checkpoint(tokens.groupBy("n", "a", "b", "most").agg(F.array_sort(F.collect_set("token")).alias("tokens")).select(
+        F.col("tokens")[0].alias("item"), F.col("tokens").alias("stands_for"), "n", "most"), "url_items")
+    alone = items.where("most.n = n").select(
+        F.col("stands_for").alias("tokens"), "most.verdict", F.lit(1.0).alias("confidence"), (F.col("n") / F.lit(found)).alias("support"))
+    mixed = items.where("most.n < n").select("item", "stands_for")
     baskets = (
-        sets.select("set", "n", "verdict", F.posexplode("tokens").alias("at", "item")).join(items.select("item"), "item")
-        .groupBy("set", "n", "verdict").agg(F.array_sort(F.collect_list(F.struct("at", "item")))["item"].alias("items"))
+        sets.select("set", "n", "verdict", F.explode("tokens").alias("item")).join(mixed.select("item"), "item")
+        .groupBy("set", "n", "verdict").agg(F.collect_set("item").alias("items"))
     )
-    starts = F.sequence(F.lit(1), F.greatest(F.size("items") - WINDOW, F.lit(0)) + 1)
     mark = F.array_compact(F.array(F.concat(F.lit("verdict:"), "verdict")))
-    pieces = reliable_checkpoint(baskets.select(F.explode(starts).alias("start"), "items", "n", mark.alias("mark")).select(
-        F.concat(F.slice("items", F.col("start"), WINDOW), "mark").alias("items"), F.explode(F.sequence(F.lit(1), F.col("n")))).select("items"), "baskets")
-    rows = pieces.count()
+    baskets = reliable_checkpoint(
+        baskets.select(F.concat("items", mark).alias("items"), F.explode(F.expr("sequence(1, n)"))).select("items"), "baskets")
+    rows = baskets.count()
     if not rows:
-        return urls.sparkSession.createDataFrame([], "tokens array<string>, verdict string, confidence double, support double")
-    model = FPGrowth(itemsCol="items", minSupport=min(1.0, least / rows), minConfidence=least_confidence).fit(pieces)
+        return alone
+    model = FPGrowth(itemsCol="items", minSupport=min(1.0, least / rows), minConfidence=least_confidence).fit(baskets)
     target = F.col("consequent")[0]
     rules = model.associationRules.where(target.startswith("verdict:")).select(
-        F.monotonically_increasing_id().alias("rule"), "antecedent", F.substring_index(target, ":", -1).alias("verdict"), "confidence", "support")
+        F.monotonically_increasing_id().alias("rule"), "antecedent", F.substring_index(target, ":", -1).alias("verdict"), "confidence",
+        (F.col("support") * F.lit(rows / found)).alias("support"))
     rules = reliable_checkpoint(rules, "url_rules")
-    return rules.select("*", F.explode("antecedent").alias("item")).join(items, "item").groupBy("rule", "verdict", "confidence", "support").agg(
-        F.array_sort(F.flatten(F.collect_list("stands_for"))).alias("tokens")).select("tokens", "verdict", "confidence", "support")
+    return rules.select("*", F.explode("antecedent").alias("item")).join(mixed, "item").groupBy("rule", "verdict", "confidence", "support").agg(
+        F.array_sort(F.flatten(F.collect_list("stands_for"))).alias("tokens")).select("tokens", "verdict", "confidence", "support").unionByName(alone)
 
 
 def match_rules(token_sets: DataFrame, rules: DataFrame) -> DataFrame:

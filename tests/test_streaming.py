@@ -119,3 +119,18 @@ def test_backlog_of_small_files_is_one_batch_with_state_on_disk(spark):
     assert len(glob.glob(f"{folder}/*.parquet")) > 1 and os.listdir(f"{out}/counts") == ["_batch=0"]
     assert glob.glob(f"{out}/ck/state/**/*.changelog", recursive=True) and dict(spark.conf.getAll) == settings
     assert {r.country: r.line_count for r in sl.country_counts(spark, f"{out}/counts").collect()} == {"ARGENTINA": 5, "US": 3}
+
+
+def test_state_has_few_partitions(spark):
+    lines, folder = edge_lines(spark), tempfile.mkdtemp(prefix="cellarlake-stream-")
+    _deliver(lines, f"{folder}/arrivals", 1_000_000_000)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        query = sl.start_hourly_arrivals(arriving_lines(spark, f"{folder}/arrivals", lines.schema), f"{folder}/hourly", f"{folder}/ck")
+        query.awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "50"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    partitions = {s["numShufflePartitions"] for p in query.recentProgress for s in p["stateOperators"]}
+    assert partitions == {min(50, 2 * spark.sparkContext.defaultParallelism)}

@@ -30,6 +30,7 @@ from pyspark.sql import types as T
 
 from cellarlake.llm.words import mix, shingles, slices, utf8_bytes
 from cellarlake.operators.graph import connected_components
+from cellarlake.operators.relational import join_listed
 from cellarlake.session import reliable_checkpoint, temporary_copy
 
 REGISTERS = 256
@@ -330,7 +331,8 @@ def near_duplicate_groups(
     shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
     members = reliable_checkpoint(banded.join(shared, "band").select("band", "doc"), "band_members")
     # Only texts that share a band with others are moved from here on.
-    candidates = texts.join(members.select("doc.id").distinct(), "id", "left_semi")
+    in_bands = reliable_checkpoint(members.select("doc.id").distinct(), "ids_in_bands")
+    candidates = join_listed(texts, in_bands, "id", "left_semi")
     with temporary_copy(candidates, "candidate_texts") as candidates:
         groups = connected_components(_all_links(members, firsts, candidates, width, threshold))
 
@@ -353,7 +355,7 @@ def keep_one_per_group(docs: DataFrame, id_column: str = "doc_id", text_column:
     named = docs.withColumn("_identity", identity)
     groups = near_duplicate_groups(named.select("_identity", text_column), "_identity", text_column)
     extra = groups.where(F.col("_identity") != F.col("group_id")).select("_identity")
-    kept = named.join(reliable_checkpoint(extra, "duplicates"), "_identity", "left_anti")
+    kept = join_listed(named, reliable_checkpoint(extra, "duplicates"), "_identity", "left_anti")
     repeated = kept.where("_identity IS NOT NULL").groupBy("_identity").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("_identity")
     repeated = reliable_checkpoint(repeated, "repeated_rows")
     if repeated.isEmpty():

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from cellarlake.operators import cleaning as cl
+from cellarlake.operators import relational
 from cellarlake.operators.relational import (
     canonical_spellings,
     count_by,
@@ -63,3 +64,16 @@ def test_cleaning_filters(spark):
     assert cl.drop_if_present(df, "ID").columns == ["v", "price"]
     assert cl.filter_equals(df, "v", " A ", collated=True).count() == 1
     assert cl.filter_not_null(df, ["id", "price"]).count() == 2
+
+
+def test_join_listed_is_the_plain_join(spark, monkeypatch):
+    rows = spark.range(500).selectExpr("nullif(id % 200, 7) AS k", "id AS n")
+    keys = spark.range(0, 300, 3).selectExpr("id AS k").unionByName(spark.createDataFrame([(None,), (3,)], "k long"))
+    plain = {how: sorted(r.n for r in rows.join(keys, "k", how).collect()) for how in ("left_semi", "left_anti")}
+    for how in plain:
+        assert sorted(r.n for r in relational.join_listed(rows, keys, "k", how).collect()) == plain[how]
+    kept = relational.join_listed(rows, keys.limit(0), "k", "left_anti")
+    assert kept.columns == rows.columns and kept.count() == 500
+    monkeypatch.setattr(relational, "MOST_HASHES", 5)
+    for how in plain:
+        assert sorted(r.n for r in relational.join_listed(rows, keys, "k", how).collect()) == plain[how]

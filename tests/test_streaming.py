@@ -8,6 +8,7 @@ import random
 import tempfile
 from datetime import datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from cellarlake.plans.warehouse import build_warehouse
@@ -134,3 +135,22 @@ def test_state_has_few_partitions(spark):
         spark.conf.set("spark.sql.shuffle.partitions", before)
     partitions = {s["numShufflePartitions"] for p in query.recentProgress for s in p["stateOperators"]}
     assert partitions == {min(50, 2 * spark.sparkContext.defaultParallelism)}
+
+
+@pytest.mark.parametrize("start", [
+    pytest.param(lambda s, out: [sl.start_country_counts(s, f"{out}/counts", f"{out}/ck")], id="country_counts"),
+])
+def test_counts_and_staging_have_few_state_partitions(spark, start):
+    lines, folder = edge_lines(spark), tempfile.mkdtemp(prefix="cellarlake-stream-")
+    _deliver(lines, f"{folder}/arrivals", 1_000_000_000)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        queries = start(arriving_lines(spark, f"{folder}/arrivals", lines.schema), folder)
+        for query in queries:
+            query.awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    for query in queries:
+        partitions = {s["numShufflePartitions"] for p in query.recentProgress for s in p["stateOperators"]}
+        assert partitions == {min(50, 2 * spark.sparkContext.defaultParallelism)}

@@ -139,6 +139,7 @@ def test_state_has_few_partitions(spark):
 
 @pytest.mark.parametrize("start", [
     pytest.param(lambda s, out: [sl.start_country_counts(s, f"{out}/counts", f"{out}/ck")], id="country_counts"),
+    pytest.param(lambda s, out: sl.start_staging(s, f"{out}/staging", f"{out}/quarantine", f"{out}/ck"), id="staging"),
 ])
 def test_counts_and_staging_have_few_state_partitions(spark, start):
     lines, folder = edge_lines(spark), tempfile.mkdtemp(prefix="cellarlake-stream-")
